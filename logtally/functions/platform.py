@@ -9,9 +9,10 @@ name and version.  A missing or empty CPU gives a null result.
 The canonical label joins the non-null parts with ``-``, except that a null
 CPU with a version gives the OS and version with no separator (``darwin0``).
 
-All steps are column expressions, applied in two projections
-(:func:`split_platform`, then :func:`platform_struct`) so that the splitting
-is done once per row and the rules read its result.
+All steps are column expressions, applied in three projections
+(:func:`split_platform`, :func:`platform_parts`, then :func:`platform_struct`
+and :func:`label_of`) so that each step is evaluated once per row and the next
+reads its result.
 """
 
 from __future__ import annotations
@@ -74,15 +75,17 @@ def split_platform(text: Column) -> dict[str, Column]:
     }
 
 
-def platform_struct(valid: Column, plain: Column, cpu: Column, os_text: Column,
-                    plain_version: Column) -> Column:
-    """Second projection: apply the OS rules and build ``struct(cpu, os, version)``."""
+def platform_parts(valid: Column, plain: Column, cpu: Column, os_text: Column,
+                   plain_version: Column) -> dict[str, Column]:
+    """Second projection: apply the OS rules; ``cpu``, ``os`` and ``version`` columns."""
     os_name = None
     version = None
     earlier = F.lit(False)
     mswin_hit = F.lit(False)
     for kind, pattern, name in OS_RULES:
-        if kind == "re":
+        if kind == "re" and "(\\d" not in pattern and "(\\w" not in pattern:
+            cond, ver, val = os_text.rlike(pattern), F.lit(None), F.lit(name)
+        elif kind == "re":
             cond = os_text.rlike(pattern)
             g1 = F.regexp_extract(os_text, pattern, 1)
             ver, val = F.when(g1 != "", g1), F.lit(name)
@@ -104,13 +107,16 @@ def platform_struct(valid: Column, plain: Column, cpu: Column, os_text: Column,
     final_cpu = F.when(plain, cpu).otherwise(mswin_cpu)
     final_os = F.when(plain, os_text).otherwise(os_name)
     final_version = F.when(plain, plain_version).otherwise(version)
-    return F.when(valid, F.struct(final_cpu.alias("cpu"), final_os.alias("os"),
-                                  final_version.alias("version")))
+    return {"_pl_ok": valid, "_pl_cpu_out": final_cpu, "_pl_os_out": final_os,
+            "_pl_version_out": final_version}
 
 
-def platform_label(p: Column) -> Column:
-    """Canonical text of a platform struct (null for a null struct)."""
-    cpu, os_name, version = p["cpu"], p["os"], p["version"]
-    return F.when(p.isNotNull(),
-                  F.when(cpu.isNull() & version.isNotNull(), F.concat(os_name, version))
+def platform_struct(ok: Column, cpu: Column, os_name: Column, version: Column) -> Column:
+    """Third projection: ``struct(cpu, os, version)``, null when the platform is invalid."""
+    return F.when(ok, F.struct(cpu.alias("cpu"), os_name.alias("os"), version.alias("version")))
+
+
+def label_of(ok: Column, cpu: Column, os_name: Column, version: Column) -> Column:
+    """Canonical text of a platform given as parts (null when invalid)."""
+    return F.when(ok, F.when(cpu.isNull() & version.isNotNull(), F.concat(os_name, version))
                   .otherwise(F.concat_ws("-", cpu, os_name, version)))

@@ -15,7 +15,18 @@ from logtally.functions import user_agent as ua_fn
 from logtally.functions.client_key import client_key
 from logtally.functions.timeparts import bucket_of, day_of, hour_of, text_slice, year_month_day
 
-_TMP_UA = ["_b", "_r", "_gems", "_gems_ok", "_gen_ok"]
+
+
+def fence(df: DataFrame) -> DataFrame:
+    """Materialise a projection so that later filters cannot be pushed below it.
+
+    The optimizer pushes a filter on a derived column below the projection
+    that derives it, substituting the expression into the filter; with regex
+    trees referenced several times that duplicates the work (or worse).  A
+    one-row ``inline`` per row is a generator that filters on its output
+    cannot cross.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
 def with_client_key(df: DataFrame, ip_col: str = "client_ip") -> DataFrame:
@@ -92,12 +103,12 @@ def with_platform(df: DataFrame, text_col: str, out_col: str = "platform_struct"
                   label_col: str | None = None) -> DataFrame:
     """Add the normalised platform struct of ``text_col`` (and optionally its label)."""
     split = pl.split_platform(F.col(text_col))
-    step = df.select("*", *[c.alias(k) for k, c in split.items()])
-    struct = pl.platform_struct(*[F.col(k) for k in split])
-    out = step.select(*df.columns, struct.alias(out_col))
-    if label_col:
-        out = out.withColumn(label_col, pl.platform_label(F.col(out_col)))
-    return out
+    step1 = df.select("*", *[c.alias(k) for k, c in split.items()])
+    parts = pl.platform_parts(*[F.col(k) for k in split])
+    step2 = step1.select(*df.columns, *[c.alias(k) for k, c in parts.items()])
+    args = [F.col(k) for k in parts]
+    extra = [pl.label_of(*args).alias(label_col)] if label_col else []
+    return step2.select(*df.columns, pl.platform_struct(*args).alias(out_col), *extra)
 
 
 def with_time_buckets(df: DataFrame, ts_col: str = "timestamp") -> DataFrame:

@@ -40,7 +40,7 @@ def command_requests(requests: DataFrame) -> DataFrame:
 
 def status_code(status: Column) -> Column:
     """``response_status`` text as an integer, null unless a whole number 0..65535."""
-    as_int = F.try_cast(status, "int")
+    as_int = status.try_cast("int")
     return F.when(status.rlike(r"\A[0-9]+\z") & as_int.between(0, 65535), as_int)
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtally.functions.timeparts import bucket_of
-from logtally.operators.enrich import with_agent_fields, with_client_key
+from logtally.operators.enrich import fence, with_agent_fields, with_client_key
 from logtally.operators.filters import command_requests
 
 COUNTED_FIELDS = ["tls_cipher", "rubygems", "bundler", "ruby", "platform", "ci", "gemstash"]
@@ -46,7 +46,7 @@ def stat_commands(requests: DataFrame, grain: str = "day", gemstash_fix: bool =
         "bucket", bucket_of(F.col("timestamp"), grain))
     error = (F.when(F.col("client_key").isNull(), F.lit("invalid_client"))
              .when(F.col("bucket").isNull(), F.lit("short_timestamp")))
-    return keyed.withColumn("error", error)
+    return fence(keyed.withColumn("error", error))
 
 
 def quarantined(commands: DataFrame) -> DataFrame:
@@ -175,7 +175,7 @@ def daily_command_clients(requests: DataFrame) -> DataFrame:
 def generic_agent_counts(requests: DataFrame) -> DataFrame:
     """Requests and distinct clients per agent that only the generic family recognises."""
     base = requests.select("user_agent", "client_ip")
-    fam = with_agent_fields(base, fields=["family", "agent_name", "agent_version"])
+    fam = fence(with_agent_fields(base, fields=["family", "agent_name", "agent_version"]))
     generic = with_client_key(fam.filter(F.col("family") == "generic"))
     keys = ["agent_name", "agent_version"]
     per_client = generic.groupBy(*keys, "client_key").agg(F.count(F.lit(1)).alias("n"))
@@ -191,8 +191,8 @@ def platform_label_daily(requests: DataFrame) -> DataFrame:
     """
     from logtally.operators.enrich import with_platform
     good = stat_commands(requests).filter(F.col("error").isNull() & F.col("platform").isNotNull())
-    labelled = with_platform(good.select("bucket", "client_key", "platform"), "platform",
-                             "_pl", label_col="label").filter(F.col("label").isNotNull())
+    labelled = fence(with_platform(good.select("bucket", "client_key", "platform"), "platform",
+                                   "_pl", label_col="label")).filter(F.col("label").isNotNull())
     per_client = client_partials(labelled, ["bucket", "label"])
     return (merge_client_partials(per_client, ["bucket", "label"])
             .select(F.col("bucket").alias("day"), "label", "total", "unique"))

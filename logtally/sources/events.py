@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_RECORD = ("struct<eventName:string, eventTime:string, "
-           "s3:struct<bucket:struct<name:string>, object:struct<key:string, size:bigint>>")
-STORAGE_EVENT_SCHEMA = f"struct<Records:array<{_RECORD}>>"
-PAYLOAD_SCHEMA = (f"struct<Records:array<struct<Sns:struct<Message:string>, "
-                  f"{_RECORD[len('struct<'):]}>>")
+_RECORD_FIELDS = ("eventName:string, eventTime:string, "
+                  "s3:struct<bucket:struct<name:string>, object:struct<key:string, size:bigint>>")
+STORAGE_EVENT_SCHEMA = f"struct<Records:array<struct<{_RECORD_FIELDS}>>>"
+# An envelope item (with Sns.Message) or a storage record, in one schema.
+PAYLOAD_SCHEMA = f"struct<Records:array<struct<Sns:struct<Message:string>, {_RECORD_FIELDS}>>>"
 
 
 def storage_event_records(notifications: DataFrame) -> DataFrame:
