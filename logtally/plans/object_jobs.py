@@ -45,3 +45,13 @@ def backfill_routing(spark: SparkSession, data_dir: str) -> DataFrame:
 def object_output_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stats key and lane/date download key of each routed record."""
     return objects.with_output_keys(event_routing(spark, data_dir))
+
+
+# Cross-checks in DuckDB SQL over the same tables, used by the tests.
+ARCHIVE_INVENTORY_SQL = """WITH m AS (
+  SELECT regexp_extract(key, 'fastly_json/(\\d{4}).(\\d{2})', 1) AS year,
+         regexp_extract(key, 'fastly_json/(\\d{4}).(\\d{2})', 2) AS month, size
+  FROM log_objects WHERE regexp_matches(key, 'fastly_json/(\\d{4}).(\\d{2})')
+)
+SELECT year, month, CAST(count(*) AS BIGINT) AS objects, CAST(sum(size) AS BIGINT) AS bytes
+FROM m GROUP BY GROUPING SETS ((year, month), ())"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from logtally.functions.timeparts import event_time
 from logtally.functions.user_agent import AGENT_FIELDS, ROLLUP_FIELDS
 from logtally.operators import enrich, filters, objects
+from logtally.plans import sql_fragments as sql
 from logtally.session import read_table
 
 ACCESS_LOG_VIEW = "access_logs"
@@ -95,3 +96,36 @@ def platform_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_rows_per_object(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per object, rows dated before and after the object's own day."""
     return objects.late_rows_per_object(_requests(spark, data_dir))
+
+
+# Cross-checks in DuckDB SQL over the same tables, used by the tests.
+COMMAND_REQUESTS_SQL = f"SELECT * FROM requests WHERE {sql.COMMAND_PREDICATE}"
+CLIENT_KEYS_SQL = f"""WITH r AS (SELECT source_file, client_ip FROM requests),
+{sql.client_key_ctes("r", "k")}
+SELECT source_file, client_ip, client_key, client_key IS NOT NULL AS valid FROM k"""
+USER_AGENT_FIELDS_SQL = f"""WITH a AS (
+  SELECT source_file, user_agent, {sql.agent_columns()} FROM requests
+), b AS (SELECT source_file, user_agent, {sql.AGENT_FIELDS} FROM a)
+SELECT source_file, user_agent, agent_name, agent_version, bundler, rubygems, ruby, platform,
+       command, options, jruby, truffleruby, ci, gemstash FROM b"""
+REQUEST_TIME_BUCKETS_SQL = """SELECT source_file, timestamp,
+  CASE WHEN length(timestamp) >= 10 THEN substr(timestamp, 1, 10) END AS day,
+  CASE WHEN length(timestamp) >= 13 THEN substr(timestamp, 1, 13) END AS hour,
+  CASE WHEN length(timestamp) >= 4 THEN substr(timestamp, 1, 4) END AS year,
+  CASE WHEN length(timestamp) >= 7 THEN substr(timestamp, 6, 2) END AS month,
+  CASE WHEN length(timestamp) >= 10 THEN substr(timestamp, 9, 2) END AS day_of_month
+FROM requests"""
+UNKNOWN_USER_AGENTS_SQL = f"""SELECT source_file, user_agent FROM requests
+WHERE NOT regexp_matches(user_agent, '{sql.GENERIC}')"""
+BUNDLER_INDEX_AGENTS_SQL = """SELECT user_agent FROM requests
+WHERE starts_with(user_agent, 'bundler')
+  AND request_path IN ('/api/v1/dependencies', '/versions')"""
+LATE_ROWS_PER_OBJECT_SQL = """WITH r AS (
+  SELECT source_file, substr(timestamp, 1, 10) AS d,
+         substr(string_split(source_file, '/')[-1], 1, 10) AS object_day
+  FROM requests
+)
+SELECT source_file, object_day, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE d < object_day) AS BIGINT) AS earlier_rows,
+       CAST(count(*) FILTER (WHERE d > object_day) AS BIGINT) AS later_rows
+FROM r GROUP BY 1, 2"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logtally.operators import stats as st
+from logtally.plans import sql_fragments as sql
 from logtally.session import read_table, run_dir
 
 
@@ -91,3 +92,33 @@ def platform_label_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.platform_label_daily(_requests(spark, data_dir))
 
 
+
+
+# Cross-checks in DuckDB SQL over the same tables, used by the tests.
+DAILY_STATS_SQL = sql.stats_sql()
+HOURLY_STATS_SQL = sql.stats_sql(13, "hour")
+STATS_PER_FILE_SQL = sql.stats_sql(per_file=True)
+DAILY_STATS_GEMSTASH_SQL = sql.stats_sql(gemstash="gemstash_fixed")
+DAILY_COMMAND_CLIENTS_SQL = f"""WITH cmd AS (
+  SELECT timestamp, client_ip FROM requests WHERE {sql.COMMAND_PREDICATE}
+), {sql.client_key_ctes("cmd", "keyed")}
+SELECT substr(timestamp, 1, 10) AS day, CAST(count(*) AS BIGINT) AS commands,
+       CAST(count(DISTINCT client_key) AS BIGINT) AS clients
+FROM keyed WHERE client_key IS NOT NULL AND length(timestamp) >= 10
+GROUP BY 1"""
+AGENT_FAMILY_DAILY_SQL = f"""WITH a AS (
+  SELECT substr(timestamp, 1, 10) AS day, {sql.COMMAND_PREDICATE} AS is_cmd,
+         {sql.agent_columns()}
+  FROM requests
+), b AS (SELECT day, is_cmd, {sql.AGENT_FIELDS} FROM a)
+SELECT day, coalesce(family, 'none') AS family, CAST(count(*) AS BIGINT) AS requests,
+       CAST(count(*) FILTER (WHERE is_cmd) AS BIGINT) AS commands
+FROM b GROUP BY 1, 2"""
+GENERIC_AGENT_COUNTS_SQL = f"""WITH a AS (
+  SELECT client_ip, {sql.agent_columns()} FROM requests
+), b AS (SELECT client_ip, {sql.AGENT_FIELDS} FROM a), g AS (
+  SELECT client_ip, agent_name, agent_version FROM b WHERE family = 'generic'
+), {sql.client_key_ctes("g", "k")}
+SELECT agent_name, agent_version, CAST(count(*) AS BIGINT) AS requests,
+       CAST(count(DISTINCT client_key) AS BIGINT) AS clients
+FROM k GROUP BY 1, 2"""
