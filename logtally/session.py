@@ -59,6 +59,23 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def balanced(df, spark: SparkSession | None = None):
+    """Spread an under-partitioned scan over all cores before CPU-heavy parsing.
+
+    A table stored as a few large row groups scans as a few tasks, and all of
+    the per-row regex and JSON work would run in them.  When the scan has
+    fewer partitions than the cluster's default parallelism, rows are
+    distributed round-robin; filters and projections are still pushed below
+    the exchange, so only the needed columns of kept rows move.  An input of
+    many files, as in production, is left as it is.
+    """
+    session = spark or df.sparkSession
+    cores = session.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores * 2)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str):
     """Read one of the Parquet tables stored as ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return balanced(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"), spark)
