@@ -25,11 +25,8 @@ def sorted_map(entries: F.Column) -> F.Column:
     return F.map_from_arrays(keys, F.transform(keys, lambda k: unsorted[k]))
 
 
-def stats_document(stats: DataFrame, day_col: str = "day") -> DataFrame:
-    """One row holding the nested stats: day -> field -> value -> ``{total, unique}``.
-
-    The document is bounded by days x values, not by the number of requests.
-    """
+def _day_documents(stats: DataFrame, day_col: str = "day") -> DataFrame:
+    """One row per day: the day and its eight fields, each value -> ``{total, unique}``."""
     per_field = stats.groupBy(day_col, "field").agg(
         F.map_from_entries(F.array_sort(F.collect_list(F.struct(
             F.col("value"), F.struct("total", "unique"))))).alias("values"))
@@ -37,8 +34,16 @@ def stats_document(stats: DataFrame, day_col: str = "day") -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct("field", "values"))).alias("fields"))
     empty = F.create_map().cast(f"map<string,{_COUNTER}>")
     doc = F.struct(*[F.coalesce(F.col("fields")[f], empty).alias(f) for f in REPORT_FIELDS])
-    return per_day.agg(sorted_map(F.collect_list(F.struct(F.col(day_col), doc)))
-                       .alias("stats"))
+    return per_day.select(F.col(day_col).alias("day"), doc.alias("doc"))
+
+
+def stats_document(stats: DataFrame, day_col: str = "day") -> DataFrame:
+    """One row holding the nested stats: day -> field -> value -> ``{total, unique}``.
+
+    The document is bounded by days x values, not by the number of requests.
+    """
+    return _day_documents(stats, day_col).agg(
+        sorted_map(F.collect_list(F.struct("day", "doc"))).alias("stats"))
 
 
 def write_stats_json(stats: DataFrame, path: str, files: DataFrame | None = None,
@@ -49,18 +54,22 @@ def write_stats_json(stats: DataFrame, path: str, files: DataFrame | None = None
     listing the objects read (one column ``source_file``); without it, the bare
     stats map, as stored for a single object.
     """
-    doc = stats_document(stats)
     if envelope:
-        listed = (files.select("source_file").distinct()
-                  .agg(F.array_sort(F.collect_list("source_file")).alias("files"))
-                  if files is not None else None)
-        body = doc.crossJoin(listed) if listed is not None else doc.withColumn(
-            "files", F.array().cast("array<string>"))
+        # Days and object keys meet in one aggregate over their union.
+        days = _day_documents(stats).select("day", "doc", F.lit(None).cast("string")
+                                            .alias("source_file"))
+        listed = (files.select("source_file").distinct() if files is not None
+                  else days.select("source_file").limit(0))
+        both = days.unionByName(listed, allowMissingColumns=True)
+        body = both.agg(
+            sorted_map(F.collect_list(F.when(F.col("day").isNotNull(),
+                                             F.struct("day", "doc")))).alias("stats"),
+            F.array_sort(F.collect_list("source_file")).alias("files"))
         out = body.select(F.to_json(F.struct(
             F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss.SSSXXX").alias("ran_at"),
             "stats", "files")).alias("value"))
     else:
-        out = doc.select(F.to_json("stats").alias("value"))
+        out = stats_document(stats).select(F.to_json("stats").alias("value"))
     out.coalesce(1).write.mode("overwrite").text(path)
 
 

@@ -27,6 +27,7 @@ from logtally.operators.downloads import MAX_BROADCAST_ROWS, download_facts
 from logtally.operators.objects import route_object_events, with_output_keys
 from logtally.operators.stats import (DEFAULT_HASH_KEY, client_stats_partials, daily_stats,
                                       merge_stats)
+from logtally.session import balanced
 from logtally.sinks.writers import write_download_facts, write_object_stats
 from logtally.sources.events import storage_event_records
 from logtally.sources.lines import decode_download_lines, decode_stats_lines
@@ -75,7 +76,7 @@ def object_stats_stream(spark: SparkSession, lines: DataFrame, out_dir: str, che
     ``documents`` (bare JSON per stats key) and ``quarantine`` (rejected lines).
     """
     def batch(df: DataFrame, batch_id: int) -> None:
-        df.persist()
+        df = balanced(df, spark).persist()
         decoded = decode_stats_lines(df)
         _overwrite(decoded.rejected, f"{out_dir}/quarantine", "source_file")
         per_file = daily_stats(decoded.accepted, per_file=True).withColumn(
@@ -101,7 +102,7 @@ def stream_merged_daily_stats(spark: SparkSession, lines: DataFrame, out_dir: st
     (by day, rewritten for the days each batch touches).
     """
     def batch(df: DataFrame, batch_id: int) -> None:
-        df.persist()
+        df = balanced(df, spark).persist()
         decoded = decode_stats_lines(df)
         _overwrite(decoded.rejected, f"{out_dir}/quarantine", "source_file")
         partials = client_stats_partials(decoded.accepted, hash_key)
@@ -131,7 +132,7 @@ def live_daily_stats_stream(spark: SparkSession, requests: DataFrame, out_dir: s
     from logtally.operators.stats import quarantined, stat_commands
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        df.persist()
+        df = balanced(df, spark).persist()
         bad = quarantined(stat_commands(df, extra_cols=("source_file",)))
         _overwrite(bad.select("source_file", "timestamp", "client_ip", "error")
                    .withColumn("batch", F.lit(batch_id)), f"{out_dir}/quarantine", "batch")
