@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,9 +35,14 @@ def is_command(path: Column, query: Column) -> Column:
     return path.isin(INDEX_PATHS) | ((path == DEPENDENCY_PATH) & (query == ""))
 
 
+@lru_cache(maxsize=None)
+def _command_predicate() -> Column:
+    return is_command(F.col("request_path"), F.col("request_query"))
+
+
 def command_requests(requests: DataFrame) -> DataFrame:
     """Keep command requests; repeated rows stay repeated."""
-    return requests.filter(is_command(F.col("request_path"), F.col("request_query")))
+    return requests.filter(_command_predicate())
 
 
 def status_code(status: Column) -> Column:

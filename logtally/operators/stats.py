@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtally.functions.timeparts import bucket_of
-from logtally.operators.enrich import fence, with_agent_fields, with_client_key
+from logtally.operators.enrich import fence, memoised, with_agent_fields, with_client_key
 from logtally.operators.filters import command_requests
 
 COUNTED_FIELDS = ["tls_cipher", "rubygems", "bundler", "ruby", "platform", "ci", "gemstash"]
@@ -33,20 +33,35 @@ DEFAULT_HASH_KEY = "logtally-client-hash"
 
 
 def stat_commands(requests: DataFrame, grain: str = "day", gemstash_fix: bool = False,
-                  extra_cols: tuple[str, ...] = ()) -> DataFrame:
+                  extra_cols: tuple[str, ...] = (),
+                  agent_fields: list[str] | None = None) -> DataFrame:
     """Commands with bucket, client key, counted attributes and a quarantine ``error``.
 
     ``error`` is ``invalid_client`` or ``short_timestamp`` for quarantined commands
-    and null otherwise.
+    and null otherwise.  ``agent_fields`` limits the agent attributes parsed
+    (all counted ones by default; an empty list parses none).
     """
+    fields = AGENT_STAT_FIELDS if agent_fields is None else agent_fields
     base = command_requests(requests).select(
         *extra_cols, "timestamp", "client_ip", "user_agent", "tls_cipher")
-    agents = with_agent_fields(base, fields=AGENT_STAT_FIELDS, gemstash_fix=gemstash_fix)
-    keyed = with_client_key(agents).withColumn(
-        "bucket", bucket_of(F.col("timestamp"), grain))
+    agents = (with_agent_fields(base, fields=fields, gemstash_fix=gemstash_fix)
+              if fields else base)
+    bucket, error = _bucket_and_error(grain)
+    keyed = with_client_key(agents).select("*", bucket)
+    return fence(keyed.select("*", error))
+
+
+@memoised
+def _bucket_and_error(grain: str) -> tuple:
+    bucket = bucket_of(F.col("timestamp"), grain).alias("bucket")
     error = (F.when(F.col("client_key").isNull(), F.lit("invalid_client"))
-             .when(F.col("bucket").isNull(), F.lit("short_timestamp")))
-    return fence(keyed.withColumn("error", error))
+             .when(F.col("bucket").isNull(), F.lit("short_timestamp"))).alias("error")
+    return bucket, error
+
+
+@memoised
+def _masked_values() -> tuple:
+    return tuple(F.when(F.col("error").isNull(), F.col(c)).alias(c) for c in COUNTED_FIELDS)
 
 
 def quarantined(commands: DataFrame) -> DataFrame:
@@ -59,8 +74,7 @@ def stat_values(commands: DataFrame, extra_cols: tuple[str, ...] = ()) -> DataFr
     # Quarantined commands are masked rather than filtered here: a filter on
     # ``error`` would be pushed below the projection that computes the client
     # key and evaluate it twice; a filter on the unpivoted value cannot move.
-    masked = commands.select(*extra_cols, "bucket", "client_key", *[
-        F.when(F.col("error").isNull(), F.col(c)).alias(c) for c in COUNTED_FIELDS])
+    masked = commands.select(*extra_cols, "bucket", "client_key", *_masked_values())
     long = masked.unpivot(ids=[*extra_cols, "bucket", "client_key"], values=COUNTED_FIELDS,
                           variableColumnName="field", valueColumnName="value")
     return long.filter(F.col("value").isNotNull())
@@ -165,7 +179,7 @@ def agent_family_daily(requests: DataFrame) -> DataFrame:
 
 def daily_command_clients(requests: DataFrame) -> DataFrame:
     """Per day: accepted commands and their distinct clients, over all families."""
-    good = stat_commands(requests).filter(F.col("error").isNull())
+    good = stat_commands(requests, agent_fields=[]).filter(F.col("error").isNull())
     per_client = client_partials(good, ["bucket"])
     return (merge_client_partials(per_client, ["bucket"])
             .select(F.col("bucket").alias("day"), F.col("total").alias("commands"),
@@ -190,7 +204,8 @@ def platform_label_daily(requests: DataFrame) -> DataFrame:
     (``i386``/``i686``, ``mswin32_80``/``mswin32-80``) fall together here.
     """
     from logtally.operators.enrich import with_platform
-    good = stat_commands(requests).filter(F.col("error").isNull() & F.col("platform").isNotNull())
+    good = (stat_commands(requests, agent_fields=["platform"])
+            .filter(F.col("error").isNull() & F.col("platform").isNotNull()))
     labelled = fence(with_platform(good.select("bucket", "client_key", "platform"), "platform",
                                    "_pl", label_col="label")).filter(F.col("label").isNotNull())
     per_client = client_partials(labelled, ["bucket", "label"])

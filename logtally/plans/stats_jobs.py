@@ -17,7 +17,8 @@ def write_quarantine(spark: SparkSession, requests: DataFrame, name: str,
                      grain: str = "day") -> str:
     """Store the commands that the stats leave out, with their reason; returns the folder."""
     path = run_dir(spark, f"{name}-quarantine")
-    bad = st.quarantined(st.stat_commands(requests, grain, extra_cols=("source_file",)))
+    bad = st.quarantined(st.stat_commands(requests, grain, extra_cols=("source_file",),
+                                          agent_fields=[]))
     bad.select("source_file", "timestamp", "client_ip", "user_agent", "error").write.parquet(path)
     return path
 

@@ -133,7 +133,7 @@ def live_daily_stats_stream(spark: SparkSession, requests: DataFrame, out_dir: s
 
     def batch(df: DataFrame, batch_id: int) -> None:
         df = balanced(df, spark).persist()
-        bad = quarantined(stat_commands(df, extra_cols=("source_file",)))
+        bad = quarantined(stat_commands(df, extra_cols=("source_file",), agent_fields=[]))
         _overwrite(bad.select("source_file", "timestamp", "client_ip", "error")
                    .withColumn("batch", F.lit(batch_id)), f"{out_dir}/quarantine", "batch")
         partials = (client_stats_partials(df, hash_key)
