@@ -57,8 +57,9 @@ def client_stats_partials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-object client partials, stored per object (replaced on reprocessing) and read back."""
     path = run_dir(spark, "client-stats-partials")
     partials = st.client_stats_partials(_requests(spark, data_dir))
-    (partials.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("source_file").parquet(path))
+    # One writer per object, so each object's folder holds one file.
+    (partials.repartition("source_file").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("source_file").parquet(path))
     return spark.read.parquet(path).select("source_file", "day", "field", "value",
                                            "client_hash", "total")
 
@@ -66,7 +67,7 @@ def client_stats_partials(spark: SparkSession, data_dir: str) -> DataFrame:
 def merged_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact daily stats merged from stored per-object partials; the merge is written too."""
     partials_path = run_dir(spark, "partials")
-    (st.client_stats_partials(_requests(spark, data_dir)).write
+    (st.client_stats_partials(_requests(spark, data_dir)).repartition("source_file").write
      .partitionBy("source_file").parquet(partials_path))
     merged_path = run_dir(spark, "merged-daily-stats")
     st.merge_stats(spark.read.parquet(partials_path)).write.parquet(merged_path)

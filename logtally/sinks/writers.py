@@ -101,7 +101,7 @@ def write_download_facts(facts: DataFrame, path: str) -> None:
     keyed = facts.select(
         "*", F.get(parts, 1).alias("year"), F.get(parts, 2).alias("month"),
         F.get(parts, 3).alias("day"), F.element_at(parts, -1).alias("object"))
-    (keyed.drop("download_key").write.mode("overwrite")
+    (keyed.drop("download_key").repartition("lane", "object").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").option("compression", "gzip")
      .option("ignoreNullFields", "false")
      .partitionBy("lane", "year", "month", "day", "object").json(path))

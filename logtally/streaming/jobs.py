@@ -36,9 +36,17 @@ LINES_SCHEMA = "source_file string, line binary"
 NOTIFICATIONS_SCHEMA = "message_id string, received_at timestamp, payload string"
 
 
-def _overwrite(df: DataFrame, path: str, *partitions: str, fmt: str = "parquet") -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partitions).format(fmt).save(path))
+def _overwrite(df: DataFrame, path: str, *partitions: str, per_object: bool = False) -> None:
+    """Replace the written partitions of ``path`` with ``df``'s.
+
+    Outputs keyed by log object (``per_object``) are clustered first, so each
+    object's partition is one file; an object's output is bounded by the
+    object's size.  Outputs keyed by day are not, since one day may hold most
+    of a batch.
+    """
+    out = df.repartition(*partitions) if per_object else df
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partitions).parquet(path))
 
 
 def read_stream(spark: SparkSession, path: str, schema, glob: str | None = None,
@@ -78,13 +86,13 @@ def object_stats_stream(spark: SparkSession, lines: DataFrame, out_dir: str, che
     def batch(df: DataFrame, batch_id: int) -> None:
         df = balanced(df, spark).persist()
         decoded = decode_stats_lines(df)
-        _overwrite(decoded.rejected, f"{out_dir}/quarantine", "source_file")
+        _overwrite(decoded.rejected, f"{out_dir}/quarantine", "source_file", per_object=True)
         per_file = daily_stats(decoded.accepted, per_file=True).withColumn(
             "stats_key", stats_key(F.col("source_file")))
         per_file = per_file.select("source_file", "stats_key", "day", "field", "value",
                                    "total", "unique")
         per_file.persist()
-        _overwrite(per_file, f"{out_dir}/stats", "source_file")
+        _overwrite(per_file, f"{out_dir}/stats", "source_file", per_object=True)
         write_object_stats(per_file, f"{out_dir}/documents")
         per_file.unpersist()
         df.unpersist()
@@ -104,10 +112,10 @@ def stream_merged_daily_stats(spark: SparkSession, lines: DataFrame, out_dir: st
     def batch(df: DataFrame, batch_id: int) -> None:
         df = balanced(df, spark).persist()
         decoded = decode_stats_lines(df)
-        _overwrite(decoded.rejected, f"{out_dir}/quarantine", "source_file")
+        _overwrite(decoded.rejected, f"{out_dir}/quarantine", "source_file", per_object=True)
         partials = client_stats_partials(decoded.accepted, hash_key)
         partials.persist()
-        _overwrite(partials, f"{out_dir}/partials", "day", "source_file")
+        _overwrite(partials, f"{out_dir}/partials", "day", "source_file", per_object=True)
         per_file = (partials.groupBy("source_file", "day", "field", "value")
                     .agg(F.sum("total").cast("bigint").alias("total"),
                          F.count(F.lit(1)).alias("unique"))
