@@ -23,6 +23,17 @@ def write_quarantine(spark: SparkSession, requests: DataFrame, name: str,
     return path
 
 
+def stats_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commands that the daily stats leave out, with the reason, for upstream fixes.
+
+    ``error`` is ``invalid_client`` (an address that is not a valid IPv4 or
+    IPv6 address) or ``short_timestamp`` (no full day in the timestamp).
+    """
+    bad = st.quarantined(st.stat_commands(_requests(spark, data_dir),
+                                          extra_cols=("source_file",), agent_fields=[]))
+    return bad.select("source_file", "timestamp", "client_ip", "user_agent", "error")
+
+
 def daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, commands and exact distinct clients for each client attribute value."""
     return st.daily_stats(_requests(spark, data_dir))
@@ -124,3 +135,10 @@ GENERIC_AGENT_COUNTS_SQL = f"""WITH a AS (
 SELECT agent_name, agent_version, CAST(count(*) AS BIGINT) AS requests,
        CAST(count(DISTINCT client_key) AS BIGINT) AS clients
 FROM k GROUP BY 1, 2"""
+STATS_QUARANTINE_SQL = f"""WITH cmd AS (
+  SELECT source_file, timestamp, client_ip, user_agent FROM requests
+  WHERE {sql.COMMAND_PREDICATE}
+), {sql.client_key_ctes("cmd", "keyed")}
+SELECT source_file, timestamp, client_ip, user_agent,
+       CASE WHEN client_key IS NULL THEN 'invalid_client' ELSE 'short_timestamp' END AS error
+FROM keyed WHERE client_key IS NULL OR length(timestamp) < 10"""
