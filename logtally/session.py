@@ -59,7 +59,10 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def balanced(df, spark: SparkSession | None = None):
+_scan_partitions: dict[str, int] = {}
+
+
+def balanced(df, spark: SparkSession | None = None, source: str | None = None):
     """Spread an under-partitioned scan over all cores before CPU-heavy parsing.
 
     A table stored as a few large row groups scans as a few tasks, and all of
@@ -71,11 +74,19 @@ def balanced(df, spark: SparkSession | None = None):
     """
     session = spark or df.sparkSession
     cores = session.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    # Planning a scan to count its splits costs a round of file listing; the
+    # count of a named table is remembered for the life of the process.
+    parts = _scan_partitions.get(source) if source else None
+    if parts is None:
+        parts = df.rdd.getNumPartitions()
+        if source:
+            _scan_partitions[source] = parts
+    if parts >= cores:
         return df
     return df.repartition(cores * 2)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str):
     """Read one of the Parquet tables stored as ``<data_dir>/<name>.parquet``."""
-    return balanced(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"), spark)
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    return balanced(spark.read.parquet(path), spark, source=path)
