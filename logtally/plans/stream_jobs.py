@@ -10,7 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.errors import AnalysisException
+
+from logtally.operators.downloads import download_facts
 from logtally.session import read_table, run_dir
+from logtally.sources.lines import decode_download_lines
 from logtally.sources.catalog import gem_name_catalog
 from logtally.streaming import jobs as sj
 
@@ -71,4 +75,12 @@ def object_downloads_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "log_lines")
     catalog = gem_name_catalog(read_table(spark, data_dir, "gem_names"))
     _run(sj.object_downloads_stream(spark, stream, lines, catalog, out, ckpt))
-    return spark.read.json(f"{out}/facts")
+    try:
+        return spark.read.json(f"{out}/facts")
+    except AnalysisException:
+        # No notified object had log lines: an empty table of the same shape.
+        empty = decode_download_lines(lines.limit(0)).accepted
+        facts = download_facts(empty.withColumn("response_status",
+                                                F.col("response_status").cast("string")), catalog)
+        return facts.select("*", *[F.lit(None).cast("string").alias(c) for c in
+                                   ("lane", "year", "month", "day", "object")])
