@@ -75,10 +75,20 @@ def bundler_index_agents(requests: DataFrame) -> DataFrame:
         & F.col("request_path").isin(DEPENDENCY_PATH, "/versions")).select("user_agent")
 
 
-def unknown_user_agents(requests: DataFrame) -> DataFrame:
-    """Rows whose agent no family recognises, for parser maintenance."""
-    return requests.filter(matches_no_family(F.col("user_agent"))).select(
-        "source_file", "user_agent")
+def unknown_user_agents(requests: DataFrame, include_generic: bool = False) -> DataFrame:
+    """Rows whose agent no family recognises, for parser maintenance.
+
+    The generic family accepts almost any agent, so ``include_generic`` also
+    lists agents that only it recognises (not Bundler, RubyGems or ``gems``).
+    """
+    ua = F.col("user_agent")
+    cond = matches_no_family(ua)
+    if include_generic:
+        from logtally.functions.user_agent import (BUNDLER_PATTERN, GEMS_PATTERN,
+                                                   RUBYGEMS_PATTERN)
+        cond = cond | ~(ua.rlike(BUNDLER_PATTERN) | ua.rlike(RUBYGEMS_PATTERN)
+                        | ua.rlike(GEMS_PATTERN))
+    return requests.filter(cond).select("source_file", "user_agent")
 
 
 def is_storage_download(host: Column, path: Column, storage_host: str = STORAGE_HOST) -> Column:

@@ -90,3 +90,24 @@ def test_facts_have_32_columns(spark):
     assert dict(facts.dtypes)["cache_lastuse"] == "float"
     assert dict(facts.dtypes)["response_status"] == "int"
     assert as_set(facts.filter("gem = 'ffi'"), "platform") == {("x64-mingw32",)}
+
+
+def test_fail_mode_raises(spark):
+    catalog = gem_name_catalog(spark.createDataFrame(CATALOG, "full_name string, "
+                                                     "name_length int, version_length int"))
+    resolved = dl.resolve_gem_coordinates(dl.download_rows(_rows(spark)), catalog)
+    with pytest.raises(Exception):
+        dl.gem_coordinates(resolved, on_error="fail").collect()
+    clean = resolved.filter(~resolved.outcome.isin(dl.ERRORS))
+    assert dl.gem_coordinates(clean, on_error="fail").count() == 6
+
+
+def test_unknown_agents_with_generic(spark):
+    from logtally.operators.filters import unknown_user_agents
+    # Made-up agents for the test.
+    rows = [{"user_agent": a} for a in ["", "/x", "curl/8", "Ruby, Gems 1.0",
+                                        "bundler/2 broken"]]
+    df = make_requests(spark, rows)
+    assert as_set(unknown_user_agents(df), "user_agent") == {("",), ("/x",)}
+    assert as_set(unknown_user_agents(df, include_generic=True), "user_agent") == {
+        ("",), ("/x",), ("curl/8",), ("bundler/2 broken",)}
