@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtally.functions.objectkeys import percent_decode
+
 
 def read_log_objects(spark: SparkSession, path: str, key_prefix: str = "",
                      glob: str | None = None) -> DataFrame:
@@ -20,7 +22,8 @@ def read_log_objects(spark: SparkSession, path: str, key_prefix: str = "",
         reader = reader.option("pathGlobFilter", glob)
     df = reader.text(path)
     base = path.rstrip("/") + "/"
-    file_path = F.url_decode(F.col("_metadata.file_path"))
+    # The file path is a URI: decode %XX escapes but keep '+' as written.
+    file_path = percent_decode(F.col("_metadata.file_path"))["key"]
     rel = F.regexp_replace(file_path, r"\A(?:file:)?/*", "/")
     base_norm = F.regexp_replace(F.lit(base), r"\A(?:file:)?/*", "/")
     key = F.concat(F.lit(key_prefix), F.substring(rel, F.length(base_norm) + 1, 1 << 30))

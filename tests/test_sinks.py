@@ -60,3 +60,21 @@ def test_rollup_single_file(spark, scratch):
     path = _out(scratch, "rollup")
     write_rollup_parquet(df.repartition(4), path)
     assert len(glob.glob(f"{path}/*.parquet")) == 1
+
+
+def test_read_log_objects_keys_and_bytes(spark, scratch):
+    import os
+    from logtally.sources.logs import read_log_objects
+    root = _out(scratch, "objects")
+    os.makedirs(f"{root}/2025/03/01")
+    # Made-up log lines, one of them not valid UTF-8.
+    with gzip.open(f"{root}/2025/03/01/a+b c.log.gz", "wb") as fh:
+        fh.write(b'{"x":1}\n\xff\xfe\n{"y":2}\r\n')
+    with open(f"{root}/plain.log", "wb") as fh:
+        fh.write(b'{"z":3}\n')
+    rows = read_log_objects(spark, root, key_prefix="fastly_json/").collect()
+    got = sorted((r["source_file"], bytes(r["line"])) for r in rows)
+    assert got == sorted([("fastly_json/2025/03/01/a+b c.log.gz", b'\xff\xfe'),
+                          ("fastly_json/2025/03/01/a+b c.log.gz", b'{"x":1}'),
+                          ("fastly_json/2025/03/01/a+b c.log.gz", b'{"y":2}\r'),
+                          ("fastly_json/plain.log", b'{"z":3}')])
