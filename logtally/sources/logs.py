@@ -8,6 +8,13 @@ from pyspark.sql import functions as F
 from logtally.functions.objectkeys import percent_decode
 
 
+# Archive object names contain colons, which the checksumming local file
+# system rejects; the raw local file system reads them.  Other file systems
+# ignore these settings.
+LOCAL_FS_OPTIONS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+                    "fs.file.impl.disable.cache": "true"}
+
+
 def read_log_objects(spark: SparkSession, path: str, key_prefix: str = "",
                      glob: str | None = None) -> DataFrame:
     """Lines of every log object under ``path`` as ``(source_file, line binary)``.
@@ -17,7 +24,8 @@ def read_log_objects(spark: SparkSession, path: str, key_prefix: str = "",
     key is the file's path relative to ``path`` with ``key_prefix`` in front.
     Lines are split on ``\\n`` only, so a trailing ``\\r`` stays in the line.
     """
-    reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
+    reader = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
+              .options(**LOCAL_FS_OPTIONS))
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     df = reader.text(path)

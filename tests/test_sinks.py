@@ -72,9 +72,13 @@ def test_read_log_objects_keys_and_bytes(spark, scratch):
         fh.write(b'{"x":1}\n\xff\xfe\n{"y":2}\r\n')
     with open(f"{root}/plain.log", "wb") as fh:
         fh.write(b'{"z":3}\n')
+    with gzip.open(f"{root}/2025/03/01/2025-03-01T04:00:00.000-abc.log.gz", "wb") as fh:
+        fh.write(b'{"c":4}\n')
     rows = read_log_objects(spark, root, key_prefix="fastly_json/").collect()
     got = sorted((r["source_file"], bytes(r["line"])) for r in rows)
     assert got == sorted([("fastly_json/2025/03/01/a+b c.log.gz", b'\xff\xfe'),
                           ("fastly_json/2025/03/01/a+b c.log.gz", b'{"x":1}'),
                           ("fastly_json/2025/03/01/a+b c.log.gz", b'{"y":2}\r'),
+                          ("fastly_json/2025/03/01/2025-03-01T04:00:00.000-abc.log.gz",
+                           b'{"c":4}'),
                           ("fastly_json/plain.log", b'{"z":3}')])
