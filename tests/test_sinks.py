@@ -82,3 +82,31 @@ def test_read_log_objects_keys_and_bytes(spark, scratch):
                           ("fastly_json/2025/03/01/2025-03-01T04:00:00.000-abc.log.gz",
                            b'{"c":4}'),
                           ("fastly_json/plain.log", b'{"z":3}')])
+
+
+def test_jobs_over_raw_objects(spark, scratch):
+    import os
+    from logtally.plans.archive_jobs import facts_from_objects, stats_from_objects
+    from logtally.session import read_table
+    from logtally.sources.catalog import gem_name_catalog
+    from logtally.sources.lines import decode_stats_lines
+    from conftest import data_dir
+    folder = data_dir("sf0.001")
+    lines = read_table(spark, folder, "log_lines")
+    root = _out(scratch, "archive")
+    for i, r in enumerate(lines.select("source_file").distinct().collect()):
+        name = r[0].split("/")[-1]
+        rows = [bytes(x[0]) for x in lines.filter(F.col("source_file") == r[0]).select("line").collect()]
+        os.makedirs(f"{root}/{i}", exist_ok=True)
+        with gzip.open(f"{root}/{i}/{name}", "wb") as fh:
+            fh.write(b"\n".join(rows) + b"\n")
+    out = _out(scratch, "archive-out")
+    stats = stats_from_objects(spark, root, out)
+    want = st.daily_stats(decode_stats_lines(lines).accepted)
+    cols = ["day", "field", "value", "total", "unique"]
+    assert sorted(stats.select(*cols).collect()) == sorted(want.select(*cols).collect())
+    assert spark.read.parquet(f"{out}/quarantine").count() > 0
+    assert len(glob.glob(f"{out}/report/part-*")) == 1
+    catalog = gem_name_catalog(read_table(spark, folder, "gem_names"))
+    facts = facts_from_objects(spark, root, catalog, _out(scratch, "archive-facts"))
+    assert facts.count() > 0
