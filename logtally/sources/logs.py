@@ -36,3 +36,25 @@ def read_log_objects(spark: SparkSession, path: str, key_prefix: str = "",
     base_norm = F.regexp_replace(F.lit(base), r"\A(?:file:)?/*", "/")
     key = F.concat(F.lit(key_prefix), F.substring(rel, F.length(base_norm) + 1, 1 << 30))
     return df.select(key.alias("source_file"), F.col("value").cast("binary").alias("line"))
+
+
+def read_log_object_stream(spark: SparkSession, path: str, key_prefix: str = "",
+                           glob: str | None = None, max_files_per_trigger: int = 64) -> DataFrame:
+    """New log objects under ``path`` as a stream of ``(source_file, line binary)``.
+
+    Each object is one file and so lands whole in one micro-batch, which is
+    what the per-object stream jobs rely on.
+    """
+    reader = (spark.readStream.format("text").option("lineSep", "\n")
+              .option("maxFilesPerTrigger", max_files_per_trigger)
+              .option("recursiveFileLookup", "true")
+              .options(**LOCAL_FS_OPTIONS))
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    df = reader.load(path)
+    base = path.rstrip("/") + "/"
+    file_path = percent_decode(F.col("_metadata.file_path"))["key"]
+    rel = F.regexp_replace(file_path, r"\A(?:file:)?/*", "/")
+    base_norm = F.regexp_replace(F.lit(base), r"\A(?:file:)?/*", "/")
+    key = F.concat(F.lit(key_prefix), F.substring(rel, F.length(base_norm) + 1, 1 << 30))
+    return df.select(key.alias("source_file"), F.col("value").cast("binary").alias("line"))

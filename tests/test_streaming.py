@@ -87,3 +87,24 @@ def test_routing_stream_equals_batch(spark, scratch):
     want = sorted(tuple(r) for r in route_object_events(storage_event_records(notes))
                   .select(*cols).collect())
     assert got == want
+
+
+def test_object_stats_stream_over_raw_files(spark, scratch):
+    import gzip
+    import os
+    from logtally.sources.logs import read_log_object_stream
+    root = _folder(scratch, "raw")
+    os.makedirs(f"{root}/in/2025/04/01")
+    # A made-up log line in an object named like an archive object.
+    with gzip.open(f"{root}/in/2025/04/01/2025-04-01T04:00:00.000-abc.log.gz", "wb") as fh:
+        fh.write(b'{"timestamp":"2025-04-01 04:00:00","request_path":"/versions",'
+                 b'"request_query":"","user_agent":"curl/8","tls_cipher":"X",'
+                 b'"client_ip":"192.0.2.1"}\n\xff\n')
+    stream = read_log_object_stream(spark, f"{root}/in", key_prefix="fastly_json/")
+    q = sj.object_stats_stream(spark, stream, f"{root}/out", f"{root}/ckpt")
+    q.awaitTermination()
+    assert q.exception() is None
+    rows = spark.read.parquet(f"{root}/out/stats").collect()
+    assert [(r["stats_key"], r["field"], r["value"], r["total"]) for r in rows] == [
+        ("fastly_stats/2025/04/01/2025-04-01T04:00:00.000-abc.log.gz.json", "tls_cipher", "X", 1)]
+    assert spark.read.parquet(f"{root}/out/quarantine").count() == 1
