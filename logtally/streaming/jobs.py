@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logtally.functions.objectkeys import stats_key
-from logtally.operators.downloads import MAX_BROADCAST_ROWS, download_facts
+from logtally.operators.downloads import (MAX_BROADCAST_ROWS, catalog_fits_broadcast,
+                                         download_facts)
 from logtally.operators.objects import route_object_events, with_output_keys
 from logtally.operators.stats import (DEFAULT_HASH_KEY, client_stats_partials, daily_stats,
                                       merge_stats)
@@ -187,6 +188,9 @@ def object_downloads_stream(spark: SparkSession, notifications: DataFrame, lines
     ``out_dir``: ``facts`` (one partition per object, replaced on redelivery)
     and ``quarantine`` (undecodable lines).
     """
+    # The catalog is one dimension for the whole stream: size it once.
+    broadcast = catalog_fits_broadcast(catalog, max_broadcast_rows)
+
     def batch(df: DataFrame, batch_id: int) -> None:
         routed = route_object_events(storage_event_records(df), allow_backfill)
         keys = with_output_keys(routed).select(
@@ -195,7 +199,9 @@ def object_downloads_stream(spark: SparkSession, notifications: DataFrame, lines
         decoded = decode_download_lines(objects)
         _overwrite(decoded.rejected.withColumn("batch", F.lit(batch_id)),
                    f"{out_dir}/quarantine", "batch")
-        facts = download_facts(decoded.accepted, catalog, max_broadcast_rows)
+        rows = decoded.accepted.withColumn("response_status",
+                                           F.col("response_status").cast("string"))
+        facts = download_facts(rows, catalog, max_broadcast_rows, broadcast=broadcast)
         write_download_facts(facts.join(keys, "source_file"), f"{out_dir}/facts")
 
     return _start(notifications, batch, checkpoint, "object_downloads", available_now)
