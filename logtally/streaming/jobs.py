@@ -11,9 +11,8 @@ overwrites exactly what its first attempt wrote:
 Exact distinct clients across objects cannot be kept by Spark's streaming
 aggregation (no ``count(DISTINCT)``, and a watermark would drop rows that are
 days late), so the streams store mergeable client partials (keyed hashes, not
-addresses) and re-merge only the days a batch touched; the stored partials
-are read with a semi-join on those days, which dynamic partition pruning
-turns into a partition filter.
+addresses) and re-merge only the days a batch touched, reading just those
+day partitions of the stored partials.
 """
 
 from __future__ import annotations
@@ -68,12 +67,24 @@ def _start(stream: DataFrame, fn, checkpoint: str, name: str,
     return writer.start()
 
 
+MAX_PRUNED_DAYS = 1000
+
+
 def _merge_days(spark: SparkSession, batch_partials: DataFrame, partials_path: str,
                 merged_path: str) -> None:
+    """Re-merge the stored partials of the days this batch touched.
+
+    The touched days (at most a few hundred even for a backfill) become a
+    partition filter on the stored partials, so only those days are read.
+    """
+    days = batch_partials.select("day").distinct().limit(MAX_PRUNED_DAYS + 1).collect()
+    stored = spark.read.parquet(partials_path)
+    if len(days) <= MAX_PRUNED_DAYS:
+        touched = stored.filter(F.col("day").isin([r[0] for r in days]))
+    else:
+        touched = stored.join(batch_partials.select("day").distinct(), "day", "left_semi")
     # Partition values come back as text whatever the session's type inference.
-    stored = spark.read.parquet(partials_path).withColumn("day", F.col("day").cast("string"))
-    days = batch_partials.select("day").distinct()
-    touched = stored.join(days, "day", "left_semi")
+    touched = touched.withColumn("day", F.col("day").cast("string"))
     _overwrite(merge_stats(touched), merged_path, "day")
 
 
