@@ -97,17 +97,6 @@ _BUNDLER_ORDER = [1, 2, 3, 5, 6, 7, 8, 9, 10, 11, 12, 13, 14, 15, 4]
 _RUBYGEMS_ORDER = [1, 2, 3, 4]
 
 
-def agent_parts(ua: Column) -> dict[str, Column]:
-    """Raw match arrays for the current grammar, to be projected in one step."""
-    return {
-        "_b": match_groups(ua, BUNDLER_PATTERN, _BUNDLER_ORDER),
-        "_r": match_groups(ua, RUBYGEMS_PATTERN, _RUBYGEMS_ORDER),
-        "_gems": F.regexp_extract(ua, GEMS_PATTERN, 1),
-        "_gems_ok": ua.rlike(GEMS_PATTERN),
-        "_gen_ok": ua.rlike(GENERIC_PATTERN),
-    }
-
-
 def agent_fields_from_parts(ua: Column, b: Column, r: Column, gems: Column,
                             gems_ok: Column, gen_ok: Column,
                             gemstash_fix: bool = False) -> dict[str, Column]:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from logtally.functions import platform as pl
 from logtally.functions import user_agent as ua_fn
 from logtally.functions.client_key import client_key_stages
-from logtally.functions.timeparts import bucket_of, day_of, hour_of, text_slice, year_month_day
+from logtally.functions.timeparts import day_of, hour_of, text_slice, year_month_day
 
 # Column expressions depend only on column names and options, so each one is
 # built once per process and reused by every job and every stream batch
@@ -156,7 +156,3 @@ def with_time_buckets(df: DataFrame, ts_col: str = "timestamp") -> DataFrame:
                      ymd["year"].alias("year"), ymd["month"].alias("month"),
                      text_slice(ts, 9, 2).alias("day_of_month"))
 
-
-__all__ = ["with_client_key", "with_agent_fields", "with_user_agent_struct",
-           "with_rollup_fields", "with_survey_fields", "with_platform", "with_time_buckets",
-           "bucket_of"]

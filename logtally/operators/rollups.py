@@ -20,7 +20,6 @@ from logtally.operators.filters import (STORAGE_HOST, bundler_index_agents, is_s
                                         sample_requests)
 
 ROLLUP_KEYS = ["bundler", "ci", "platform", "ruby", "rubygems", "request_host", "tls_version"]
-ROLLUP_AGENT_KEYS = ["bundler", "ci", "platform", "ruby", "rubygems"]
 DOWNLOADS_KEY = "downloads"
 DOWNLOADS_VALUE = "all_gems"
 ROLLUP_COLUMNS = ["year", "month", "day", "value", "count", "key"]
