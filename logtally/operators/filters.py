@@ -107,9 +107,14 @@ def typed_log_columns(requests: DataFrame) -> DataFrame:
 
 
 def non_null_columns(df: DataFrame, columns: list[str]) -> list[str]:
-    """The listed columns that hold at least one non-null value (one aggregate pass)."""
-    counts = df.select(*[F.count(c).alias(c) for c in columns]).first()
-    return [c for c in columns if counts[c] > 0]
+    """The listed columns that hold at least one non-null value.
+
+    Each column is probed for one non-null row with a limit, so a populated
+    column is settled by the first split that holds a value; only a column
+    that really is null throughout is scanned to the end.
+    """
+    return [c for c in columns
+            if df.select(c).filter(F.col(c).isNotNull()).limit(1).count() > 0]
 
 
 def conform_columns(requests: DataFrame) -> DataFrame:

@@ -120,3 +120,14 @@ def test_family_and_generic_counts(spark):
     gen = {(r["agent_name"], r["agent_version"]): (r["requests"], r["clients"])
            for r in st.generic_agent_counts(df).collect()}
     assert gen[("curl", "8")] == (2, 1) and gen[("Curl", "8")] == (1, 1)
+
+
+def test_conform_drops_null_columns(spark):
+    from logtally.operators.filters import LOG_COLUMNS, conform_columns
+    rows = [{"client_latitude": None, "client_longitude": None, "tls": None},
+            {"client_latitude": None, "client_longitude": "1.0", "tls": None}]
+    out = conform_columns(make_requests(spark, rows))
+    expected = [c for c in LOG_COLUMNS if c not in ("client_latitude", "tls")]
+    assert out.columns == expected
+    assert dict(out.dtypes)["cache_lastuse"] == "double"
+    assert out.count() == 2
