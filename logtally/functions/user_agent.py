@@ -6,7 +6,7 @@ Three grammars are kept:
   a generic ``name/version`` prefix, tried in that order;
 * the early rollup jobs' stricter one (``ROLLUP_FIELDS``), without a generic
   family;
-* the Bundler survey's one (``SURVEY_FIELDS``), which splits the platform into
+* the Bundler agent histograms's one (``HISTOGRAM_AGENT_FIELDS``), which splits the platform into
   cpu, vendor and os.
 
 Each pattern is matched with Java regular expressions in ``(?d)`` mode, so that
@@ -55,9 +55,9 @@ ROLLUP_RUBYGEMS_PATTERN = (
     rf"(?: Gemstash/({v}))?\z"
 )
 
-# Bundler survey grammar.  Groups: 1 bundler, 2 rubygems, 3 ruby, 4 cpu, 5 vendor,
+# Bundler histogram grammar.  Groups: 1 bundler, 2 rubygems, 3 ruby, 4 cpu, 5 vendor,
 # 6 os, 7 command, 8/9 jruby, 10/11 options, 12/13 ci, 14/15 extra.
-SURVEY_PATTERN = (
+HISTOGRAM_PATTERN = (
     r"(?d)\Abundler/([a-z0-9.]+) rubygems/([a-z0-9.]+) ruby/([a-z0-9.]+) "
     r"\(([^-]+)-([^-]+)-(.+)\) command/(.*?) (jruby/([a-z0-9.]+) )?(options/(.+?) )?"
     r"(ci/(.+) )?[a-f0-9]+( (.+))?\z"
@@ -67,7 +67,7 @@ AGENT_FIELDS = ["agent_name", "agent_version", "bundler", "rubygems", "ruby", "p
                 "command", "options", "jruby", "truffleruby", "ci", "gemstash"]
 ROLLUP_FIELDS = ["bundler", "rubygems", "ruby", "platform", "bundler_command", "jruby",
                  "bundler_options", "ci", "bundler_command_uid", "ruby_build", "gemstash"]
-SURVEY_FIELDS = ["bundler", "rubygems", "ruby", "cpu", "vendor", "os", "command", "jruby",
+HISTOGRAM_AGENT_FIELDS = ["bundler", "rubygems", "ruby", "cpu", "vendor", "os", "command", "jruby",
                  "options", "ci", "extra"]
 FAMILIES = ["bundler", "rubygems", "gems", "generic"]
 
@@ -174,16 +174,16 @@ def rollup_fields_from_parts(rb: Column, rr: Column) -> dict[str, Column]:
 
 # cpu and vendor may hold newlines but never a hyphen, so they travel last,
 # joined by a hyphen.
-_SURVEY_ORDER = [1, 2, 3, 6, 7, 8, 9, 10, 11, 12, 13, 14, 15]
-_SURVEY_TAIL = "$4-$5"
+_HISTOGRAM_ORDER = [1, 2, 3, 6, 7, 8, 9, 10, 11, 12, 13, 14, 15]
+_HISTOGRAM_TAIL = "$4-$5"
 
 
-def survey_parts(ua: Column) -> Column:
-    return match_groups(ua, SURVEY_PATTERN, _SURVEY_ORDER, _SURVEY_TAIL)
+def histogram_parts(ua: Column) -> Column:
+    return match_groups(ua, HISTOGRAM_PATTERN, _HISTOGRAM_ORDER, _HISTOGRAM_TAIL)
 
 
-def survey_fields_from_parts(s: Column) -> dict[str, Column]:
-    """Survey fields; optional parts that took no part are null, ``command`` may be ''."""
+def histogram_fields_from_parts(s: Column) -> dict[str, Column]:
+    """Histogram fields; optional parts that took no part are null, ``command`` may be ''."""
     cpu_vendor = _g(s, 13)
     return {
         "bundler": _g(s, 0),

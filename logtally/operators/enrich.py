@@ -114,17 +114,17 @@ def with_rollup_fields(df: DataFrame, ua_col: str = "user_agent") -> DataFrame:
 
 
 @memoised
-def _survey_projections(ua_col: str) -> tuple:
-    parts = ua_fn.survey_parts(F.col(ua_col)).alias("_s")
-    exprs = ua_fn.survey_fields_from_parts(F.col("_s"))
-    outputs = (F.col("_s").isNotNull().alias("_survey_ok"),
-               *[exprs[n].alias(n) for n in ua_fn.SURVEY_FIELDS])
+def _histogram_projections(ua_col: str) -> tuple:
+    parts = ua_fn.histogram_parts(F.col(ua_col)).alias("_s")
+    exprs = ua_fn.histogram_fields_from_parts(F.col("_s"))
+    outputs = (F.col("_s").isNotNull().alias("_histogram_ok"),
+               *[exprs[n].alias(n) for n in ua_fn.HISTOGRAM_AGENT_FIELDS])
     return parts, outputs
 
 
-def with_survey_fields(df: DataFrame, ua_col: str = "user_agent") -> DataFrame:
-    """Add the Bundler survey grammar's fields; ``_survey_ok`` tells whether it matched."""
-    parts, outputs = _survey_projections(ua_col)
+def with_histogram_fields(df: DataFrame, ua_col: str = "user_agent") -> DataFrame:
+    """Add the Bundler histogram grammar's fields; ``_histogram_ok`` tells whether it matched."""
+    parts, outputs = _histogram_projections(ua_col)
     return df.select("*", parts).select(*df.columns, *outputs)
 
 

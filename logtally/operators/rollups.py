@@ -1,10 +1,10 @@
-"""The early rollup jobs and the Bundler agent survey.
+"""The early rollup jobs and the Bundler agent histograms.
 
 * Daily rollup: requests per day for each agent version, platform, CI, host and
   TLS version (rollup grammar), plus a daily download line, optionally from a
   Bernoulli sample scaled back up.  All keys come from one scan and one
   aggregation (an unpivot), not one scan per key joined by a union.
-* Survey: over Bundler calls to the dependency API or the versions index,
+* Histograms: over Bundler calls to the dependency API or the versions index,
   histograms of versions, platform parts, commands, engines, CI and trailing
   text, counts of each Bundler setting, and OS families.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtally.functions.timeparts import year_month_day
-from logtally.operators.enrich import fence, with_rollup_fields, with_survey_fields
+from logtally.operators.enrich import fence, with_rollup_fields, with_histogram_fields
 from logtally.operators.filters import (STORAGE_HOST, bundler_index_agents, is_storage_download,
                                         sample_requests)
 
@@ -69,15 +69,15 @@ HISTOGRAM_FIELDS = ["bundler", "rubygems", "ruby", "cpu", "vendor", "os", "comma
                     "ci", "extra"]
 
 
-def survey_agents(requests: DataFrame) -> DataFrame:
-    """Selected Bundler agents that match the survey grammar, with their parts."""
-    parsed = fence(with_survey_fields(bundler_index_agents(requests)))
-    return parsed.filter(F.col("_survey_ok"))
+def histogram_agents(requests: DataFrame) -> DataFrame:
+    """Selected Bundler agents that match the histogram grammar, with their parts."""
+    parsed = fence(with_histogram_fields(bundler_index_agents(requests)))
+    return parsed.filter(F.col("_histogram_ok"))
 
 
 def bundler_histograms(requests: DataFrame) -> DataFrame:
-    """Counts of each value of each survey field; parts that took no part add nothing."""
-    parsed = survey_agents(requests)
+    """Counts of each value of each histogram field; parts that took no part add nothing."""
+    parsed = histogram_agents(requests)
     long = parsed.unpivot(ids=[], values=HISTOGRAM_FIELDS, variableColumnName="field",
                           valueColumnName="value")
     return (long.filter(F.col("value").isNotNull()).groupBy("field", "value")
@@ -86,7 +86,7 @@ def bundler_histograms(requests: DataFrame) -> DataFrame:
 
 def bundler_option_counts(requests: DataFrame) -> DataFrame:
     """Counts of each comma-separated Bundler setting; trailing empty items dropped."""
-    parsed = survey_agents(requests).filter(F.col("options").isNotNull())
+    parsed = histogram_agents(requests).filter(F.col("options").isNotNull())
     stripped = F.regexp_replace(F.col("options"), r",+\z", "")
     items = F.when(stripped == "", F.array().cast("array<string>")).otherwise(
         F.split(stripped, ",", -1))
@@ -100,7 +100,7 @@ OS_FAMILIES = [("darwin", ["darwin"]), ("linux", ["linux"]), ("windows", ["mswin
 
 
 def os_family_counts(histograms: DataFrame) -> DataFrame:
-    """Roll survey ``os`` counts up into families; other systems are dropped."""
+    """Roll the histogram's ``os`` counts up into families; other systems are dropped."""
     os_rows = histograms.filter(F.col("field") == "os")
     family = None
     for name, needles in OS_FAMILIES:

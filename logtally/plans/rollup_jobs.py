@@ -1,4 +1,4 @@
-"""The early rollup jobs and the Bundler agent survey."""
+"""The early rollup jobs and the Bundler agent histograms."""
 
 from __future__ import annotations
 
@@ -61,7 +61,7 @@ def sampled_requests_parquet(spark: SparkSession, data_dir: str, seed: int | Non
 
 
 def bundler_agent_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts per survey field and value over the selected Bundler agents."""
+    """Counts per histogram field and value over the selected Bundler agents."""
     return rollups.bundler_histograms(_requests(spark, data_dir))
 
 
@@ -71,7 +71,7 @@ def bundler_option_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def os_family_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Survey operating systems rolled up into families."""
+    """Operating systems of the Bundler agents rolled up into families."""
     return rollups.os_family_counts(rollups.bundler_histograms(_requests(spark, data_dir)))
 
 
@@ -102,7 +102,7 @@ DAILY_ROLLUP_EXACT_SQL = f"""WITH a AS (
 )
 SELECT year, month, day, value, CAST(count(*) AS BIGINT) AS count, key
 FROM long WHERE value IS NOT NULL GROUP BY year, month, day, key, value"""
-BUNDLER_AGENT_HISTOGRAMS_SQL = f"""WITH a AS ({sql.SURVEY_SOURCE}), long AS (
+BUNDLER_AGENT_HISTOGRAMS_SQL = f"""WITH a AS ({sql.HISTOGRAM_SOURCE}), long AS (
   SELECT 'bundler' AS field, s.bundler AS value FROM a
   UNION ALL SELECT 'rubygems', s.rubygems FROM a
   UNION ALL SELECT 'ruby', s.ruby FROM a
@@ -116,13 +116,13 @@ BUNDLER_AGENT_HISTOGRAMS_SQL = f"""WITH a AS ({sql.SURVEY_SOURCE}), long AS (
 )
 SELECT field, value, CAST(count(*) AS BIGINT) AS count FROM long
 WHERE value IS NOT NULL GROUP BY 1, 2"""
-BUNDLER_OPTION_COUNTS_SQL = f"""WITH a AS ({sql.SURVEY_SOURCE}), o AS (
+BUNDLER_OPTION_COUNTS_SQL = f"""WITH a AS ({sql.HISTOGRAM_SOURCE}), o AS (
   SELECT regexp_replace(s.options, ',+$', '') AS opts FROM a WHERE s.oo <> ''
 ), items AS (
   SELECT unnest(string_split(opts, ',')) AS option FROM o WHERE opts <> ''
 )
 SELECT option, CAST(count(*) AS BIGINT) AS count FROM items GROUP BY 1"""
-OS_FAMILY_COUNTS_SQL = f"""WITH a AS ({sql.SURVEY_SOURCE}), f AS (
+OS_FAMILY_COUNTS_SQL = f"""WITH a AS ({sql.HISTOGRAM_SOURCE}), f AS (
   SELECT CASE WHEN contains(s.os, 'darwin') THEN 'darwin'
               WHEN contains(s.os, 'linux') THEN 'linux'
               WHEN contains(s.os, 'mswin') OR contains(s.os, 'mingw') THEN 'windows'

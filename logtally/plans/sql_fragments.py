@@ -161,15 +161,15 @@ ROLLUP_VALUES = """nullif(rb.b, '') AS bundler, coalesce(nullif(rb.rg, ''), null
        nullif(rb.u, '') AS bundler_command_uid, nullif(rr.rb, '') AS ruby_build,
        nullif(rr.g, '') AS gemstash"""
 
-NAMED_SURVEY = _re2(
+NAMED_HISTOGRAM = _re2(
     r"\Abundler/(?P<bundler>[a-z0-9.]+) rubygems/(?P<rubygems>[a-z0-9.]+) "
     r"ruby/(?P<ruby>[a-z0-9.]+) \((?P<cpu>[^-]+)-(?P<vendor>[^-]+)-(?P<os>.+)\) "
     r"command/(?P<command>.*?) (?P<jo>jruby/(?P<jruby>[a-z0-9.]+) )?"
     r"(?P<oo>options/(?P<options>.+?) )?(?P<co>ci/(?P<ci>.+) )?[a-f0-9]+(?P<eo> (?P<extra>.+))?\z")
-SURVEY_COLUMNS = f"""regexp_extract(user_agent, '{NAMED_SURVEY}',
+HISTOGRAM_COLUMNS = f"""regexp_extract(user_agent, '{NAMED_HISTOGRAM}',
     ['bundler','rubygems','ruby','cpu','vendor','os','command','jo','jruby','oo','options',
      'co','ci','eo','extra']) AS s"""
-SURVEY_SOURCE = f"""SELECT {SURVEY_COLUMNS} FROM requests
+HISTOGRAM_SOURCE = f"""SELECT {HISTOGRAM_COLUMNS} FROM requests
   WHERE starts_with(user_agent, 'bundler')
     AND request_path IN ('/api/v1/dependencies', '/versions')
-    AND regexp_matches(user_agent, '{NAMED_SURVEY}')"""
+    AND regexp_matches(user_agent, '{NAMED_HISTOGRAM}')"""

@@ -1,4 +1,4 @@
-from logtally.operators.enrich import with_agent_fields, with_rollup_fields, with_survey_fields
+from logtally.operators.enrich import with_agent_fields, with_rollup_fields, with_histogram_fields
 
 ID = "0123456789abcdef"
 # Invented agents in the shapes the registry's clients send.
@@ -76,12 +76,12 @@ def test_rollup_grammar(spark):
     assert f[9]["bundler"] is None and f[9]["rubygems"] is None
 
 
-def test_survey_grammar(spark):
-    f = _fields(spark, with_survey_fields)
-    assert f[0]["_survey_ok"] and (f[0]["cpu"], f[0]["vendor"], f[0]["os"]) == (
+def test_histogram_grammar(spark):
+    f = _fields(spark, with_histogram_fields)
+    assert f[0]["_histogram_ok"] and (f[0]["cpu"], f[0]["vendor"], f[0]["os"]) == (
         "x86_64", "pc", "linux-gnu")
     assert f[0]["options"] == "jobs,path" and f[0]["extra"] is None
     assert f[1]["ci"] == "github,ci" and f[1]["options"] == "frozen"
     assert f[2]["jruby"] == "9.4.5.0"
     assert f[3]["extra"] == "Gemstash/2.7.1"
-    assert not f[9]["_survey_ok"] and not f[5]["_survey_ok"]
+    assert not f[9]["_histogram_ok"] and not f[5]["_histogram_ok"]
