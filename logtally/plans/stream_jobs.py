@@ -83,3 +83,19 @@ def object_downloads_stream(spark: SparkSession, data_dir: str) -> DataFrame:
                                                 F.col("response_status").cast("string")), catalog)
         return facts.select("*", *[F.lit(None).cast("string").alias(c) for c in
                                    ("lane", "year", "month", "day", "object")])
+
+
+def notified_object_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-object daily stats of every object announced by a storage notification."""
+    out, ckpt = run_dir(spark, "notified-stats"), run_dir(spark, "notified-stats-checkpoint")
+    stream = sj.read_stream(spark, data_dir, sj.NOTIFICATIONS_SCHEMA,
+                            glob="notifications.parquet")
+    lines = read_table(spark, data_dir, "log_lines")
+    _run(sj.notified_object_stats_stream(spark, stream, lines, out, ckpt))
+    try:
+        stats = spark.read.parquet(f"{out}/stats")
+    except AnalysisException:
+        return spark.createDataFrame([], "source_file string, stats_key string, day string, "
+                                         "field string, value string, total bigint, "
+                                         "unique bigint")
+    return stats.select("source_file", "stats_key", "day", "field", "value", "total", "unique")

@@ -216,3 +216,34 @@ def object_downloads_stream(spark: SparkSession, notifications: DataFrame, lines
         write_download_facts(facts.join(keys, "source_file"), f"{out_dir}/facts")
 
     return _start(notifications, batch, checkpoint, "object_downloads", available_now)
+
+
+def notified_object_stats_stream(spark: SparkSession, notifications: DataFrame,
+                                 lines: DataFrame, out_dir: str, checkpoint: str,
+                                 allow_backfill: bool = False,
+                                 available_now: bool = True) -> StreamingQuery:
+    """Each notified object's own daily stats, written at its stats key.
+
+    Notifications are routed (:func:`route_object_events`); every object in
+    the ``incremental`` lane (and ``backfill`` when allowed) has its lines read
+    from ``lines`` and its stats stored per object, replacing earlier output
+    for that object.  Outputs under ``out_dir``: ``stats``, ``documents``,
+    ``quarantine`` (undecodable lines) and ``routing_errors`` (records in the
+    ``error`` lane, by batch).
+    """
+    def batch(df: DataFrame, batch_id: int) -> None:
+        routed = route_object_events(storage_event_records(df), allow_backfill).persist()
+        _overwrite(routed.filter(F.col("lane") == "error").withColumn("batch", F.lit(batch_id)),
+                   f"{out_dir}/routing_errors", "batch")
+        keys = with_output_keys(routed).select(F.col("key").alias("source_file")).distinct()
+        objects = balanced(lines.join(keys, "source_file", "left_semi"), spark)
+        decoded = decode_stats_lines(objects)
+        _overwrite(decoded.rejected, f"{out_dir}/quarantine", "source_file", per_object=True)
+        per_file = daily_stats(decoded.accepted, per_file=True).withColumn(
+            "stats_key", stats_key(F.col("source_file"))).persist()
+        _overwrite(per_file, f"{out_dir}/stats", "source_file", per_object=True)
+        write_object_stats(per_file, f"{out_dir}/documents")
+        per_file.unpersist()
+        routed.unpersist()
+
+    return _start(notifications, batch, checkpoint, "notified_object_stats", available_now)

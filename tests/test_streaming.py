@@ -108,3 +108,21 @@ def test_object_stats_stream_over_raw_files(spark, scratch):
     assert [(r["stats_key"], r["field"], r["value"], r["total"]) for r in rows] == [
         ("fastly_stats/2025/04/01/2025-04-01T04:00:00.000-abc.log.gz.json", "tls_cipher", "X", 1)]
     assert spark.read.parquet(f"{root}/out/quarantine").count() == 1
+
+
+def test_notified_object_stats(spark, scratch):
+    notes = read_table(spark, data_dir("sf0.001"), "notifications")
+    lines = read_table(spark, data_dir("sf0.001"), "log_lines")
+    src, out, ckpt = (_folder(scratch, n) for n in ("notes2", "notified", "notified-ckpt"))
+    notes.write.parquet(src)
+    stream = spark.readStream.schema(sj.NOTIFICATIONS_SCHEMA).parquet(src)
+    q = sj.notified_object_stats_stream(spark, stream, lines, out, ckpt)
+    q.awaitTermination()
+    assert q.exception() is None
+    got = spark.read.parquet(f"{out}/stats")
+    objects = {r[0] for r in got.select("source_file").distinct().collect()}
+    want = st.daily_stats(decode_stats_lines(
+        lines.filter(F.col("source_file").isin(list(objects)))).accepted, per_file=True)
+    cols = ["source_file", "day", "field", "value", "total", "unique"]
+    assert objects and {tuple(r) for r in got.select(*cols).collect()} == {
+        tuple(r) for r in want.select(*cols).collect()}
