@@ -55,3 +55,25 @@ ARCHIVE_INVENTORY_SQL = """WITH m AS (
 )
 SELECT year, month, CAST(count(*) AS BIGINT) AS objects, CAST(sum(size) AS BIGINT) AS bytes
 FROM m GROUP BY GROUPING SETS ((year, month), ())"""
+STORAGE_EVENT_RECORDS_SQL = """WITH items AS (
+  SELECT message_id, unnest(CAST(json_extract(payload, '$.Records') AS JSON[])) AS item
+  FROM notifications
+  WHERE json_valid(payload) AND json_type(payload, '$.Records') = 'ARRAY'
+), envelope AS (
+  SELECT message_id, json_extract_string(item, '$.Sns.Message') AS msg FROM items
+  WHERE json_type(item, '$.Sns') IS NOT NULL AND json_type(item, '$.Sns') <> 'NULL'
+), envelope_records AS (
+  SELECT message_id, unnest(CAST(json_extract(msg, '$.Records') AS JSON[])) AS r FROM envelope
+  WHERE json_valid(msg) AND json_type(msg, '$.Records') = 'ARRAY'
+), bare_records AS (
+  SELECT message_id, item AS r FROM items
+  WHERE json_type(item, '$.Sns') IS NULL OR json_type(item, '$.Sns') = 'NULL'
+), records AS (
+  SELECT * FROM envelope_records UNION ALL SELECT * FROM bare_records
+)
+SELECT message_id, json_extract_string(r, '$.eventName') AS event_name,
+       json_extract_string(r, '$.eventTime') AS event_time,
+       json_extract_string(r, '$.s3.bucket.name') AS bucket,
+       json_extract_string(r, '$.s3.object.key') AS url_key,
+       CAST(json_extract(r, '$.s3.object.size') AS BIGINT) AS object_size
+FROM records"""
