@@ -21,14 +21,15 @@ def stats_from_objects(spark: SparkSession, objects_path: str, out_dir: str,
                        key_prefix: str = "fastly_json/", glob: str | None = None) -> DataFrame:
     """Daily stats of every object under ``objects_path``.
 
-    Writes under ``out_dir``: ``quarantine`` (rejected lines with object key,
+    ``out_dir`` must not exist yet.  Writes under it: ``quarantine`` (rejected
+    lines with object key,
     raw line and reason), ``stats`` (the flat stats table) and ``report`` (one
     ``{ran_at, stats, files}`` JSON document).  Returns the stats table.
     """
     lines = read_log_objects(spark, objects_path, key_prefix, glob)
     decoded = decode_stats_lines(lines)
-    decoded.rejected.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    st.daily_stats(decoded.accepted).write.mode("overwrite").parquet(f"{out_dir}/stats")
+    decoded.rejected.write.parquet(f"{out_dir}/quarantine")
+    st.daily_stats(decoded.accepted).write.parquet(f"{out_dir}/stats")
     stats = spark.read.parquet(f"{out_dir}/stats")
     write_stats_json(stats, f"{out_dir}/report", files=lines.select("source_file"))
     return stats
@@ -44,10 +45,10 @@ def facts_from_objects(spark: SparkSession, objects_path: str, catalog: DataFram
     """
     lines = read_log_objects(spark, objects_path, key_prefix, glob)
     decoded = decode_download_lines(lines)
-    decoded.rejected.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    decoded.rejected.write.parquet(f"{out_dir}/quarantine")
     rows = decoded.accepted.withColumn("response_status",
                                        F.col("response_status").cast("string"))
     facts = download_facts(rows, catalog, max_broadcast_rows)
-    (facts.repartition("source_file").write.mode("overwrite").option("compression", "gzip")
+    (facts.repartition("source_file").write.option("compression", "gzip")
      .option("ignoreNullFields", "false").partitionBy("source_file").json(f"{out_dir}/facts"))
     return spark.read.schema(facts.schema).json(f"{out_dir}/facts")

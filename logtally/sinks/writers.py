@@ -3,6 +3,8 @@
 Spark writes folders of part files, so an output "key" is a partition value:
 each log object's output is one partition, overwritten in place when the
 object is processed again (dynamic partition overwrite), never appended to.
+Outputs written whole (reports, rollups, sampled tables) refuse to replace
+an existing path.
 """
 
 from __future__ import annotations
@@ -70,7 +72,7 @@ def write_stats_json(stats: DataFrame, path: str, files: DataFrame | None = None
             "stats", "files")).alias("value"))
     else:
         out = stats_document(stats).select(F.to_json("stats").alias("value"))
-    out.coalesce(1).write.mode("overwrite").text(path)
+    out.coalesce(1).write.text(path)
 
 
 def write_object_stats(per_file_stats: DataFrame, path: str) -> None:
@@ -109,10 +111,9 @@ def write_download_facts(facts: DataFrame, path: str) -> None:
 
 def write_requests_parquet(requests: DataFrame, path: str) -> None:
     """Parquet partitioned by ``year``, ``month`` and ``day`` strings."""
-    (requests.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("year", "month", "day").parquet(path))
+    requests.write.partitionBy("year", "month", "day").parquet(path)
 
 
 def write_rollup_parquet(rollup: DataFrame, path: str) -> None:
     """The rollup as a single Parquet file; the aggregate is small (days x keys x values)."""
-    rollup.coalesce(1).write.mode("overwrite").parquet(path)
+    rollup.coalesce(1).write.parquet(path)
