@@ -26,34 +26,47 @@ def normal_words(text: Column) -> Column:
     return F.coalesce(F.array_remove(words, ""), F.array().cast("array<string>"))
 
 
-def _windows(words: str, length: int, wanted: Column | None = None) -> Column:
-    """Start, length and joined words of each window of ``length`` words."""
-    starts = F.when(F.size(words) >= length,
-                    F.sequence(F.lit(1), F.size(words) - length + 1))
-    starts = F.coalesce(starts, F.array().cast("array<int>"))
+def _windows(words: str, length: int, wanted: list | None = None) -> Column:
+    """Start, length and joined words of each window of ``length`` words.
+
+    With ``wanted``, rows of ``marker`` and ``hash``, only windows with one of the
+    hashes are returned, and only those that hold a marker word are hashed.
+    """
+    last = F.size(words) - length + 1
+    starts = F.when(last >= 1, F.sequence(F.lit(1), last))
     if wanted is not None:
-        starts = F.filter(starts, lambda i: wanted(F.xxhash64(F.slice(words, i, length))))
-    return F.transform(starts, lambda i: F.struct(
+        markers, hashes = ({r[i] for r in wanted} for i in ("marker", "hash"))
+        at = F.filter(F.transform(words, lambda w, i: F.when(w.isin(markers), i + 1)),
+                      lambda i: i.isNotNull())
+        near = F.transform(at, lambda i: F.filter(
+            F.sequence(i - length + 1, i), lambda start: start.between(1, last)))
+        starts = F.filter(F.array_distinct(F.flatten(near)),
+                          lambda i: F.xxhash64(F.slice(words, i, length)).isin(hashes))
+    return F.transform(F.coalesce(starts, F.array().cast("array<int>")), lambda i: F.struct(
         i.alias("start"), F.lit(length).alias("length"),
         F.array_join(F.slice(words, i, length), " ").alias("gram")))
 
 
 def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``length, gram, hash, items``: each distinct window and the items that have it.
+    """``length, gram, hash, marker, items`` of each distinct window of the items.
+
+    ``marker`` is the window's longest word, which few other texts are likely to have.
 
     An item with fewer than ``window`` words is one window; one without words, or
     without an id, has none.
     """
     items = benchmark.where("item_id IS NOT NULL").select("item_id", normal_words(
         F.col("text")).alias("words")).withColumn("size", F.size("words"))
-    cut = [items.where(F.col("size") >= window)
-           .select("item_id", F.explode(_windows("words", window)).alias("w"))]
+    whole = items.where(F.col("size") >= window).select(
+        "item_id", F.explode(_windows("words", window)).alias("w"))
     short = items.where(F.col("size").between(1, window - 1)).select("item_id", F.struct(
         F.lit(1).alias("start"), F.col("size").alias("length"),
         F.array_join("words", " ").alias("gram")).alias("w"))
-    return (cut[0].unionByName(short).groupBy("w.length", "w.gram")
+    return (whole.unionByName(short).groupBy("w.length", "w.gram")
             .agg(F.collect_set("item_id").alias("items"))
-            .withColumn("hash", F.xxhash64(F.split("gram", " "))))
+            .withColumn("hash", F.xxhash64(F.split("gram", " ")))
+            .withColumn("marker", F.array_max(F.transform(
+                F.split("gram", " "), lambda w: F.struct(F.length(w), w.alias("word"))))["word"]))
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -66,16 +79,13 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     leaves all documents clean.  Other columns are ignored.
     """
     known = benchmark_windows(benchmark, window)
-    small = known.select("length", "hash").limit(MOST_BROADCAST + 1).collect()
-    lengths = sorted({r["length"] for r in small}) if len(small) <= MOST_BROADCAST \
-        else range(1, window + 1)
-
-    def wanted(length: int):
-        if len(small) > MOST_BROADCAST:
-            return None
-        return lambda value: value.isin([r["hash"] for r in small if r["length"] == length])
-
-    found = [_windows("words", n, wanted(n)) for n in lengths]
+    small = known.select("length", "hash", "marker").limit(MOST_BROADCAST + 1).collect()
+    if len(small) <= MOST_BROADCAST:
+        by_length = {n: [r for r in small if r["length"] == n] for n in {r["length"] for r in small}}
+        known = F.broadcast(known)
+    else:
+        by_length = dict.fromkeys(range(1, window + 1))
+    found = [_windows("words", n, by_length[n]) for n in sorted(by_length)]
     hits = F.concat(*found) if found else F.array().cast(
         "array<struct<start: int, length: int, gram: string>>")
     seen = (docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
@@ -83,9 +93,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
             .select("doc_id", "text_hash", F.size("words").cast("long").alias("n_words"),
                     F.explode_outer(hits).alias("hit"))
             .select("doc_id", "text_hash", "n_words", "hit.*"))
-    if len(small) <= MOST_BROADCAST:
-        known = F.broadcast(known)
-    met = seen.join(known.drop("hash"), ["length", "gram"], "left")
+    met = seen.join(known.drop("hash", "marker"), ["length", "gram"], "left")
     span = F.when(F.col("items").isNotNull(), F.struct(
         (F.col("start") - 1).alias("start"), "length"))
     grouped = met.groupBy("doc_id", "text_hash", "n_words").agg(
