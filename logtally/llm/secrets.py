@@ -85,8 +85,9 @@ def candidates(docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     """``doc_id, kinds``: the rules whose trigram query each document meets."""
     asked = [(rule.kind, n, t, len(way)) for rule in rules
              for n, way in enumerate(trigram_query(rule.pattern)) for t in sorted(way)]
-    terms = docs.sparkSession.createDataFrame(
-        asked, "kind string, way int, trigram string, needed int")
+    terms = docs.sparkSession.range(1).select(F.inline(F.array(*[
+        F.struct(*[F.lit(v).alias(n) for n, v in zip(("kind", "way", "trigram", "needed"), row)])
+        for row in asked])))
     index = trigram_index(docs, sorted({t for _, _, t, _ in asked}))
     return (index.join(F.broadcast(terms), "trigram").groupBy("doc_id", "kind", "way", "needed")
             .agg(F.count_distinct("trigram").alias("met")).where("met = needed")
