@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from logtally.llm.labelled import labelled_sample
 from logtally.llm.tables import free_name, read
-from logtally.llm.words import (BLOCK_BYTES, GAP, as_bytes, hash_words, inside, mix,
+from logtally.llm.words import (GAP, as_bytes, hash_words, inside, mix, text_blocks,
                                 window_hashes)
 
 LEAST_WORDS = 50
@@ -87,13 +87,6 @@ def text_counts(texts: pd.Series) -> pd.DataFrame:
         "symbol_words": marked / some})
 
 
-def _blocks(texts: pd.Series):
-    """The texts in runs of about one block of characters; a longer text comes alone."""
-    run = np.cumsum(texts.str.len().fillna(0).to_numpy(np.int64)) // BLOCK_BYTES
-    return (texts.iloc[at] for at in
-            np.split(np.arange(len(texts)), np.flatnonzero(np.diff(run)) + 1) if len(at))
-
-
 def base_failed(counts: pd.DataFrame) -> pd.Series:
     """Whether a fixed rule rejects the text, however usual its other counts are."""
     return (counts["n_words"] < LEAST_WORDS) | (
@@ -160,7 +153,7 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -> tuple[
 
     @F.pandas_udf(fields)
     def measure(texts: pd.Series) -> pd.DataFrame:
-        return pd.concat([text_counts(t) for t in _blocks(texts)], ignore_index=True)
+        return pd.concat([text_counts(t) for t in text_blocks(texts)], ignore_index=True)
 
     seen = labelled_sample(docs, labels, rows).select(
         measure("text").alias("m"), "quality").select("m.*", "quality").toPandas()
@@ -181,7 +174,7 @@ def with_verdict(docs: DataFrame, model: tuple[list, float], name: str) -> DataF
     @F.pandas_udf(fields)
     def judge(texts: pd.Series) -> pd.DataFrame:
         out = []
-        for block in _blocks(texts):
+        for block in text_blocks(texts):
             counts = text_counts(block)
             length = path_length(forest, counts[SHARES].to_numpy(float))
             failed = base_failed(counts)

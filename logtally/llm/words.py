@@ -116,6 +116,13 @@ def text_batches(batches: Iterator, limit: int = BLOCK_BYTES) -> Iterator:
                 yield batch.iloc[at[0]:at[-1] + 1]
 
 
+def text_blocks(texts) -> Iterator:
+    """The texts in runs of about one block of characters; a longer text comes alone."""
+    run = np.cumsum(texts.str.len().fillna(0).to_numpy(np.int64)) // BLOCK_BYTES
+    return (texts.iloc[at] for at in
+            np.split(np.arange(len(texts)), np.flatnonzero(np.diff(run)) + 1) if len(at))
+
+
 def as_bytes(texts) -> list[bytes]:
     """The texts as UTF-8, a missing one as no bytes."""
     return [t.encode("utf-8", "surrogatepass") if isinstance(t, str) else b"" for t in texts]
