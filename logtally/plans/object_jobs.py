@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logtally.operators import objects
-from logtally.session import read_table
+from logtally.session import read_table, run_dir
 from logtally.sources.events import storage_event_records as flatten_records
 
 # Sample spread of the archive: first archived day, last day, number of picks.
@@ -31,15 +31,21 @@ def storage_event_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten_records(read_table(spark, data_dir, "notifications"))
 
 
+def _routed(spark: SparkSession, data_dir: str, name: str, allow_backfill: bool) -> DataFrame:
+    """Route all records and store those with lane ``error`` apart, with their message id."""
+    routed = objects.route_object_events(storage_event_records(spark, data_dir), allow_backfill)
+    routed.where("lane = 'error'").write.parquet(run_dir(spark, f"{name}-quarantine"))
+    return routed
+
+
 def event_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lane and decoded key of each storage record (backfill off)."""
-    return objects.route_object_events(storage_event_records(spark, data_dir))
+    return _routed(spark, data_dir, "event-routing", allow_backfill=False)
 
 
 def backfill_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event routing with backfill on: restored archive objects go to the backfill lane."""
-    return objects.route_object_events(storage_event_records(spark, data_dir),
-                                       allow_backfill=True)
+    return _routed(spark, data_dir, "backfill-routing", allow_backfill=True)
 
 
 def object_output_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,8 +35,13 @@ def stats_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, commands and exact distinct clients for each client attribute value."""
-    return st.daily_stats(_requests(spark, data_dir))
+    """Per day, commands and exact distinct clients for each client attribute value.
+
+    Commands that cannot be counted are stored apart, as in the two variants below.
+    """
+    requests = _requests(spark, data_dir)
+    write_quarantine(spark, requests, "daily-stats")
+    return st.daily_stats(requests)
 
 
 def hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,12 +51,16 @@ def hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_stats_gemstash(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily stats that also count the Gemstash version appended to Bundler agents."""
-    return st.daily_stats(_requests(spark, data_dir), gemstash_fix=True)
+    requests = _requests(spark, data_dir)
+    write_quarantine(spark, requests, "daily-stats-gemstash")
+    return st.daily_stats(requests, gemstash_fix=True)
 
 
 def daily_stats_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily stats with HyperLogLog++ distinct-client estimates (one aggregation level)."""
-    return st.daily_stats_approx(_requests(spark, data_dir))
+    requests = _requests(spark, data_dir)
+    write_quarantine(spark, requests, "daily-stats-approx")
+    return st.daily_stats_approx(requests)
 
 
 def stats_per_file(spark: SparkSession, data_dir: str) -> DataFrame:

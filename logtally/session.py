@@ -37,7 +37,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
     It is read from ``spark.checkpoint.dir``.  Only when that is unset, as in a
-    single-machine run, a private temporary folder is created once per process.
+    single-machine run, a private temporary folder is created once per process; on
+    a cluster, whose machines do not share such a folder, this is an error.
     """
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not configured:
@@ -47,6 +48,8 @@ def shared_dir(spark: SparkSession) -> str:
             configured = None
     if configured:
         return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
     global _local_dir
     if _local_dir is None:
         _local_dir = tempfile.mkdtemp(prefix="logtally-")
@@ -59,34 +62,7 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-_scan_partitions: dict[str, int] = {}
-
-
-def balanced(df, spark: SparkSession | None = None, source: str | None = None):
-    """Spread an under-partitioned scan over all cores before CPU-heavy parsing.
-
-    A table stored as a few large row groups scans as a few tasks, and all of
-    the per-row regex and JSON work would run in them.  When the scan has
-    fewer partitions than the cluster's default parallelism, rows are
-    distributed round-robin; filters and projections are still pushed below
-    the exchange, so only the needed columns of kept rows move.  An input of
-    many files, as in production, is left as it is.
-    """
-    session = spark or df.sparkSession
-    cores = session.sparkContext.defaultParallelism
-    # Planning a scan to count its splits costs a round of file listing; the
-    # count of a named table is remembered for the life of the process.
-    parts = _scan_partitions.get(source) if source else None
-    if parts is None:
-        parts = df.rdd.getNumPartitions()
-        if source:
-            _scan_partitions[source] = parts
-    if parts >= cores:
-        return df
-    return df.repartition(cores * 2)
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str):
     """Read one of the Parquet tables stored as ``<data_dir>/<name>.parquet``."""
     path = f"{data_dir.rstrip('/')}/{name}.parquet"
-    return balanced(spark.read.parquet(path), spark, source=path)
+    return spark.read.parquet(path)

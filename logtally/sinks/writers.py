@@ -79,17 +79,19 @@ def write_object_stats(per_file_stats: DataFrame, path: str) -> None:
     """Write each object's own bare stats document under its stats key.
 
     ``per_file_stats`` has ``stats_key, day, field, value, total, unique``; one
-    partition per stats key is replaced when the object is processed again.
+    partition per stats key is replaced when the object is processed again.  An object
+    without commands has one row with no day, and an empty document.
     """
     per_field = per_file_stats.groupBy("stats_key", "day", "field").agg(
-        F.map_from_entries(F.array_sort(F.collect_list(F.struct(
-            F.col("value"), F.struct("total", "unique"))))).alias("values"))
+        F.map_from_entries(F.array_sort(F.collect_list(F.when(F.col("value").isNotNull(), F.struct(
+            F.col("value"), F.struct("total", "unique")))))).alias("values"))
     per_day = per_field.groupBy("stats_key", "day").agg(
-        F.map_from_entries(F.collect_list(F.struct("field", "values"))).alias("fields"))
+        F.map_from_entries(F.collect_list(F.when(F.col("field").isNotNull(), F.struct(
+            "field", "values")))).alias("fields"))
     empty = F.create_map().cast(f"map<string,{_COUNTER}>")
     doc = F.struct(*[F.coalesce(F.col("fields")[f], empty).alias(f) for f in REPORT_FIELDS])
-    docs = per_day.groupBy("stats_key").agg(F.to_json(sorted_map(
-        F.collect_list(F.struct(F.col("day"), doc)))).alias("value"))
+    docs = per_day.groupBy("stats_key").agg(F.to_json(sorted_map(F.collect_list(
+        F.when(F.col("day").isNotNull(), F.struct(F.col("day"), doc))))).alias("value"))
     (docs.repartition("stats_key").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("stats_key").text(path))
 
@@ -97,12 +99,15 @@ def write_object_stats(per_file_stats: DataFrame, path: str) -> None:
 def write_download_facts(facts: DataFrame, path: str) -> None:
     """Gzip NDJSON facts under ``lane/year/month/day/object``; nulls are written out.
 
+    ``object`` is the whole download key, so objects with one name in two folders stay
+    apart.
+
     ``facts`` needs ``lane`` and ``download_key`` columns (see ``with_output_keys``).
     """
     parts = F.split(F.col("download_key"), "/")
     keyed = facts.select(
         "*", F.get(parts, 1).alias("year"), F.get(parts, 2).alias("month"),
-        F.get(parts, 3).alias("day"), F.element_at(parts, -1).alias("object"))
+        F.get(parts, 3).alias("day"), F.col("download_key").alias("object"))
     (keyed.drop("download_key").repartition("lane", "object").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").option("compression", "gzip")
      .option("ignoreNullFields", "false")

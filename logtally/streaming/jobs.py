@@ -27,12 +27,13 @@ from logtally.operators.downloads import (MAX_BROADCAST_ROWS, catalog_fits_broad
 from logtally.operators.objects import route_object_events, with_output_keys
 from logtally.operators.stats import (DEFAULT_HASH_KEY, client_stats_partials, daily_stats,
                                       merge_stats)
-from logtally.session import balanced
 from logtally.sinks.writers import write_download_facts, write_object_stats
 from logtally.sources.events import storage_event_records
 from logtally.sources.lines import decode_download_lines, decode_stats_lines
 
 LINES_SCHEMA = "source_file string, line binary"
+PARTIALS_SCHEMA = ("source_file string, day string, field string, value string, "
+                   "client_hash string, total bigint, input_file string, batch int")
 NOTIFICATIONS_SCHEMA = "message_id string, received_at timestamp, payload string"
 
 
@@ -49,14 +50,16 @@ def _overwrite(df: DataFrame, path: str, *partitions: str, per_object: bool = Fa
      .partitionBy(*partitions).parquet(path))
 
 
-def read_stream(spark: SparkSession, path: str, schema, glob: str | None = None,
-                max_files_per_trigger: int = 1) -> DataFrame:
-    """A Parquet file stream of ``path`` (optionally only files matching ``glob``)."""
-    reader = (spark.readStream.schema(schema)
-              .option("maxFilesPerTrigger", max_files_per_trigger))
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.parquet(path)
+def read_stream(spark: SparkSession, path: str, schema,
+                max_files_per_trigger: int = 1000) -> DataFrame:
+    """A stream of the table ``path``, one Parquet file or a folder of part files.
+
+    Adds ``input_file``, the file that each row came from.
+    """
+    # A file stream takes a folder or a pattern; this pattern matches the path alone.
+    pattern = f"{path[:-1]}[{path[-1]}]"
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+            .parquet(pattern).select("*", F.col("_metadata.file_path").alias("input_file")))
 
 
 def _start(stream: DataFrame, fn, checkpoint: str, name: str,
@@ -67,43 +70,78 @@ def _start(stream: DataFrame, fn, checkpoint: str, name: str,
     return writer.start()
 
 
-MAX_PRUNED_DAYS = 1000
+def _merge_days(days: DataFrame, partials: DataFrame, merged_path: str) -> None:
+    """Merge the partials of the given days anew.
+
+    A day that has none left is written with one row without a field, which readers
+    leave out, so that its former stats do not stay.
+    """
+    days = days.select(F.col("day").cast("string")).distinct()
+    touched = partials.withColumn("day", F.col("day").cast("string")).join(
+        days, "day", "left_semi")
+    _overwrite(days.join(merge_stats(touched), "day", "left"), merged_path, "day")
 
 
-def _merge_days(spark: SparkSession, batch_partials: DataFrame, partials_path: str,
-                merged_path: str) -> None:
-    """Re-merge the stored partials of the days this batch touched.
+def merged_stats(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The merged daily stats that a stream keeps under ``out_dir``."""
+    return spark.read.parquet(f"{out_dir}/merged").where("field IS NOT NULL").select(
+        F.col("day").cast("string"), "field", "value", "total", "unique")
 
-    The touched days (at most a few hundred even for a backfill) become a
-    partition filter on the stored partials, so only those days are read.
+
+def _stored_partials(spark: SparkSession, df: DataFrame, batch_id: int, out_dir: str,
+                     hash_key: str) -> tuple[DataFrame, DataFrame]:
+    """Decode a batch of lines and store its client partials and rejected lines.
+
+    An object can arrive in several files, in one batch or in many.  ``inputs`` lists
+    each object's files with the batch that read them; a file that is read again, or an
+    object delivered whole again, counts as of its latest batch.  Returns the partials
+    that count, over all batches, and the inputs of this one.
     """
-    days = batch_partials.select("day").distinct().limit(MAX_PRUNED_DAYS + 1).collect()
-    stored = spark.read.parquet(partials_path)
-    if len(days) <= MAX_PRUNED_DAYS:
-        touched = stored.filter(F.col("day").isin([r[0] for r in days]))
-    else:
-        touched = stored.join(batch_partials.select("day").distinct(), "day", "left_semi")
-    # Partition values come back as text whatever the session's type inference.
-    touched = touched.withColumn("day", F.col("day").cast("string"))
-    _overwrite(merge_stats(touched), merged_path, "day")
+    if "input_file" not in df.columns:
+        df = df.withColumn("input_file", F.col("source_file"))
+    # The decoder groups by object; here each of the object's files is on its own.
+    lines = df.select(F.concat_ws("\0", "source_file", "input_file").alias("source_file"), "line")
+    names = F.split("source_file", "\0")
+    named = {"source_file": F.get(names, F.lit(0)), "input_file": F.get(names, F.lit(1)),
+             "batch": F.lit(batch_id)}
+    decoded = decode_stats_lines(lines)
+    _overwrite(decoded.rejected.withColumns(named), f"{out_dir}/quarantine", "batch")
+    _overwrite(client_stats_partials(decoded.accepted, hash_key).withColumns(named),
+               f"{out_dir}/partials", "batch")
+    _overwrite(df.select("source_file", "input_file").distinct()
+               .withColumn("batch", F.lit(batch_id)), f"{out_dir}/inputs", "batch")
+    key = ["source_file", "input_file"]
+    inputs = spark.read.parquet(f"{out_dir}/inputs")
+    latest = inputs.groupBy(*key).agg(F.max("batch").alias("batch"))
+    partials = spark.read.schema(PARTIALS_SCHEMA).parquet(f"{out_dir}/partials")
+    return partials.join(latest, [*key, "batch"], "left_semi"), inputs.where(
+        F.col("batch") == batch_id)
+
+
+def _object_stats(partials: DataFrame, inputs: DataFrame) -> DataFrame:
+    """Each object's own stats, from all of its files; ``inputs`` says which objects."""
+    objects = inputs.select("source_file").distinct()
+    return (partials.join(objects, "source_file", "left_semi")
+            .groupBy("source_file", "day", "field", "value", "client_hash")
+            .agg(F.sum("total").alias("total")).groupBy("source_file", "day", "field", "value")
+            .agg(F.sum("total").cast("bigint").alias("total"), F.count(F.lit(1)).alias("unique"))
+            .join(objects, "source_file", "right")
+            .withColumn("stats_key", stats_key(F.col("source_file"))))
 
 
 def object_stats_stream(spark: SparkSession, lines: DataFrame, out_dir: str, checkpoint: str,
+                        hash_key: str = DEFAULT_HASH_KEY,
                         available_now: bool = True) -> StreamingQuery:
     """Each object's own daily stats, stored per object and as a document at its stats key.
 
-    Outputs under ``out_dir``: ``stats`` (rows, partitioned by object),
-    ``documents`` (bare JSON per stats key) and ``quarantine`` (rejected lines).
+    Outputs under ``out_dir``: ``stats`` (by object; see :func:`stored_object_stats`),
+    ``documents`` (bare JSON per stats key), ``partials``, ``inputs`` and ``quarantine``
+    (rejected lines), the last three by batch.
     """
     def batch(df: DataFrame, batch_id: int) -> None:
-        df = balanced(df, spark).persist()
-        decoded = decode_stats_lines(df)
-        _overwrite(decoded.rejected, f"{out_dir}/quarantine", "source_file", per_object=True)
-        per_file = daily_stats(decoded.accepted, per_file=True).withColumn(
-            "stats_key", stats_key(F.col("source_file")))
-        per_file = per_file.select("source_file", "stats_key", "day", "field", "value",
-                                   "total", "unique")
-        per_file.persist()
+        df = df.persist()
+        per_file = _object_stats(*_stored_partials(spark, df, batch_id, out_dir, hash_key))
+        per_file = per_file.persist()
         _overwrite(per_file, f"{out_dir}/stats", "source_file", per_object=True)
         write_object_stats(per_file, f"{out_dir}/documents")
         per_file.unpersist()
@@ -112,29 +150,29 @@ def object_stats_stream(spark: SparkSession, lines: DataFrame, out_dir: str, che
     return _start(lines, batch, checkpoint, "object_stats", available_now)
 
 
+def stored_object_stats(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The per-object stats that a stream keeps under ``out_dir``."""
+    return spark.read.parquet(f"{out_dir}/stats").where("field IS NOT NULL").select(
+        F.col("source_file").cast("string"), "stats_key", "day", "field", "value", "total",
+        "unique")
+
+
 def stream_merged_daily_stats(spark: SparkSession, lines: DataFrame, out_dir: str,
                               checkpoint: str, hash_key: str = DEFAULT_HASH_KEY,
                               available_now: bool = True) -> StreamingQuery:
     """Per-object partials and documents, and exact merged daily stats over all objects.
 
-    Outputs under ``out_dir``: ``partials`` (by day and object, replaced when an
-    object is processed again), ``documents``, ``quarantine`` and ``merged``
-    (by day, rewritten for the days each batch touches).
+    Outputs under ``out_dir``: ``merged`` (by day, see :func:`merged_stats`; a batch
+    rewrites the days that its objects have or had), ``documents``, and by batch
+    ``partials``, ``inputs`` and ``quarantine``.
     """
     def batch(df: DataFrame, batch_id: int) -> None:
-        df = balanced(df, spark).persist()
-        decoded = decode_stats_lines(df)
-        _overwrite(decoded.rejected, f"{out_dir}/quarantine", "source_file", per_object=True)
-        partials = client_stats_partials(decoded.accepted, hash_key)
-        partials.persist()
-        _overwrite(partials, f"{out_dir}/partials", "day", "source_file", per_object=True)
-        per_file = (partials.groupBy("source_file", "day", "field", "value")
-                    .agg(F.sum("total").cast("bigint").alias("total"),
-                         F.count(F.lit(1)).alias("unique"))
-                    .withColumn("stats_key", stats_key(F.col("source_file"))))
-        write_object_stats(per_file, f"{out_dir}/documents")
-        _merge_days(spark, partials, f"{out_dir}/partials", f"{out_dir}/merged")
-        partials.unpersist()
+        df = df.persist()
+        partials, inputs = _stored_partials(spark, df, batch_id, out_dir, hash_key)
+        write_object_stats(_object_stats(partials, inputs), f"{out_dir}/documents")
+        ever = spark.read.schema(PARTIALS_SCHEMA).parquet(f"{out_dir}/partials")
+        days = ever.join(inputs.select("source_file").distinct(), "source_file", "left_semi")
+        _merge_days(days, partials, f"{out_dir}/merged")
         df.unpersist()
 
     return _start(lines, batch, checkpoint, "merged_daily_stats", available_now)
@@ -152,7 +190,7 @@ def live_daily_stats_stream(spark: SparkSession, requests: DataFrame, out_dir: s
     from logtally.operators.stats import quarantined, stat_commands
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        df = balanced(df, spark).persist()
+        df = df.persist()
         bad = quarantined(stat_commands(df, extra_cols=("source_file",), agent_fields=[]))
         _overwrite(bad.select("source_file", "timestamp", "client_ip", "error")
                    .withColumn("batch", F.lit(batch_id)), f"{out_dir}/quarantine", "batch")
@@ -162,7 +200,7 @@ def live_daily_stats_stream(spark: SparkSession, requests: DataFrame, out_dir: s
                     .withColumn("batch", F.lit(batch_id)))
         partials.persist()
         _overwrite(partials, f"{out_dir}/partials", "day", "batch")
-        _merge_days(spark, partials, f"{out_dir}/partials", f"{out_dir}/merged")
+        _merge_days(partials, spark.read.parquet(f"{out_dir}/partials"), f"{out_dir}/merged")
         partials.unpersist()
         df.unpersist()
 
@@ -236,7 +274,7 @@ def notified_object_stats_stream(spark: SparkSession, notifications: DataFrame,
         _overwrite(routed.filter(F.col("lane") == "error").withColumn("batch", F.lit(batch_id)),
                    f"{out_dir}/routing_errors", "batch")
         keys = with_output_keys(routed).select(F.col("key").alias("source_file")).distinct()
-        objects = balanced(lines.join(keys, "source_file", "left_semi"), spark)
+        objects = lines.join(keys, "source_file", "left_semi")
         decoded = decode_stats_lines(objects)
         _overwrite(decoded.rejected, f"{out_dir}/quarantine", "source_file", per_object=True)
         per_file = daily_stats(decoded.accepted, per_file=True).withColumn(

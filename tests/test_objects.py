@@ -6,7 +6,7 @@ from logtally.functions.objectkeys import download_key
 from logtally.operators import objects
 from logtally.sources.events import storage_event_records
 
-N = "2025-04-01T04:00:00.000-W_DzA6b6s9QaCDzkOgDj"
+N = "2025-04-01T04:00:00.000-madeUpObjectName0001"
 
 
 def test_download_keys(spark):

@@ -45,7 +45,7 @@ def test_download_facts_layout(spark, scratch):
         "lane string, download_key string, gem string, platform string")
     path = _out(scratch, "facts")
     write_download_facts(facts, path)
-    files = glob.glob(f"{path}/lane=incremental/year=2025/month=04/day=01/object=N.json.gz/*.gz")
+    files = glob.glob(f"{path}/lane=incremental/year=2025/month=04/day=01/object=*N.json.gz/*.gz")
     assert len(files) == 1
     with gzip.open(files[0], "rt") as fh:
         row = json.loads(fh.readline())

@@ -1,11 +1,13 @@
 """Streams equal their batch jobs, across restarts and redelivered objects."""
 
+import json
 import uuid
 
 from pyspark.sql import functions as F
 
 from conftest import data_dir
 from logtally.operators import stats as st
+from logtally.plans import stream_jobs
 from logtally.session import read_table
 from logtally.sources.lines import decode_stats_lines
 from logtally.streaming import jobs as sj
@@ -126,3 +128,47 @@ def test_notified_object_stats(spark, scratch):
     cols = ["source_file", "day", "field", "value", "total", "unique"]
     assert objects and {tuple(r) for r in got.select(*cols).collect()} == {
         tuple(r) for r in want.select(*cols).collect()}
+
+
+STREAM_JOBS = ["live_daily_stats_stream", "stream_merged_daily_stats", "object_stats_stream",
+               "event_routing_stream", "object_downloads_stream", "notified_object_stats"]
+
+
+def _rows(df):
+    return sorted((json.dumps(r.asDict(recursive=True), default=str, sort_keys=True)
+                   for r in df.collect()))
+
+
+def test_streams_read_tables_of_several_files(spark, scratch):
+    whole, parts = data_dir("sf0.001"), _folder(scratch, "parts")
+    for name in ("requests", "log_lines", "notifications", "gem_names"):
+        read_table(spark, whole, name).repartition(3).write.parquet(f"{parts}/{name}.parquet")
+    for name in STREAM_JOBS:
+        job = getattr(stream_jobs, name)
+        one = _rows(job(spark, whole))
+        assert one and one == _rows(job(spark, parts)), name
+
+
+def test_object_in_several_batches_and_replaced_object(spark, scratch):
+    src, out, ckpt = (_folder(scratch, n) for n in ("split", "split-out", "split-ckpt"))
+    # Made-up log lines of one object, whose parts arrive in three batches.
+    line = ('{"timestamp":"2025-04-01 04:00:00","request_path":"%s","request_query":"",'
+            '"user_agent":"curl/8","tls_cipher":"X","client_ip":"192.0.2.%d"}')
+    rows = spark.range(3).select(F.lit("a/o.log.gz").alias("source_file"), F.format_string(
+        line.replace("%s", "/versions"), F.col("id")).cast("binary").alias("line"))
+
+    def deliver(df, file):
+        df = df.withColumn("input_file", F.lit(file))
+        df.coalesce(1).write.mode("append").parquet(src)
+        stream = spark.readStream.schema(df.schema).option("maxFilesPerTrigger", 1).parquet(src)
+        query = sj.stream_merged_daily_stats(spark, stream, out, ckpt)
+        query.awaitTermination()
+        assert query.exception() is None
+        return [(r["total"], r["unique"]) for r in sj.merged_stats(spark, out).collect()]
+
+    for i in range(3):
+        assert deliver(rows.limit(i + 1).subtract(rows.limit(i)), f"part{i}") == [(i + 1, i + 1)]
+    other = rows.limit(1).withColumn("line", F.lit(line % ("/other", 1)).cast("binary"))
+    for i in range(3):
+        left = deliver(other, f"part{i}")
+    assert left == []
