@@ -119,7 +119,8 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -> GradeM
     seen = labelled_sample(docs, labels, rows).select(
         F.xxhash64("text").alias("key"), measure(F.col("text").cast("string")).alias("features"),
         grade.alias("grade")).toPandas().sort_values(["key", "grade"])
-    return fit_grades(list(seen["features"]), seen["grade"].to_numpy(int))
+    return fit_grades([np.asarray(f, np.int32) for f in seen["features"]],
+                      seen["grade"].to_numpy(int))
 
 
 def graded(docs: DataFrame, model: GradeModel) -> DataFrame:
