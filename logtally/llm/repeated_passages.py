@@ -160,7 +160,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     listed = recurring_phrases(docs)
-    passages = (docs.join(listed, "doc_id").mapInPandas(
+    # Both uses of this join have the same rows, so its shuffled texts are written once.
+    listed_docs = docs.join(listed, "doc_id", "left")
+    passages = (listed_docs.mapInPandas(
         _written, "phrase long, passage string, doc_id long, start int")
         .groupBy("phrase", "passage").agg(F.min(F.struct("doc_id", "start")).alias("first"))
         .select("phrase", "passage", "first.*"))
@@ -193,7 +195,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             out = pd.DataFrame(rows, columns=["n_words", "n_removed", "kept"])
             yield out.assign(doc_id=batch["doc_id"].to_numpy())
 
-    return (docs.join(listed, "doc_id", "left").join(firsts, "doc_id", "left")
+    return (listed_docs.join(firsts, "doc_id", "left")
             .mapInPandas(cut, "doc_id long, n_words long, n_removed long, kept string"))
 
 
