@@ -5,7 +5,9 @@ into several trees; in each tree all signatures are sorted, and a document's
 candidates are its neighbours in that order with the longest common prefix.  A
 region with many similar signatures is thereby told apart at a greater depth than
 a sparse one, with no bucket to fill up.  Candidates are confirmed on the full
-shingle sets, and confirmed links are joined into groups.
+shingle sets, and confirmed links are joined into groups.  Where documents crowd, a
+document's nearest neighbours need not be the ones that it is linked with.  So each
+region that still holds several groups is compared as a whole, in blocks of its order.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +28,11 @@ TREES = 20
 DEPTH = 6
 LEAST_PREFIX = 4
 NEIGHBOURS = 2
+#: A block of a crowded region has at most so many documents, and so many shingles
+#: unless one document alone has more.
+BLOCK_ROWS = 2000
+BLOCK_SHINGLES = 400_000
+_COLUMNS = 4096
 
 _rng = np.random.default_rng(8)
 _FACTORS = _rng.integers(1, 1 << 63, TREES * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -136,6 +144,83 @@ def confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: in
     return both.select("a", "b", "text", "other").mapInPandas(keep, "a long, b long")
 
 
+def _numbered_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Number runs of rows of one region, each within the bounds of a block."""
+    block, region, rows, shingles = TaskContext.get().partitionId() << 40, None, 0, 0
+    for batch in batches:
+        blocks = []
+        for now, n in zip(batch["region"].tolist(), batch["n_shingles"].tolist()):
+            if now != region or rows == BLOCK_ROWS or shingles + n > BLOCK_SHINGLES:
+                block, region, rows, shingles = block + 1, now, 0, 0
+            rows, shingles = rows + 1, shingles + n
+            blocks.append(block)
+        yield batch[["doc_id", "group"]].assign(block=np.array(blocks, np.int64))
+
+
+def crowded_blocks(sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """``doc_id, group, block``: regions with several groups, cut into blocks.
+
+    A region is all documents with one signature prefix in one tree.  Those with so few
+    documents that all were neighbours are left out.
+    """
+    rows = (sets.join(groups, F.col("doc_id") == F.col("node"), "left")
+            .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("group"),
+                    F.posexplode("trees").alias("tree", "signature"))
+            .withColumn("region", F.xxhash64("tree", F.substring("signature", 1, 4 * LEAST_PREFIX)))
+            .drop("tree"))
+    mixed = (rows.groupBy("region")
+             .agg(F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"))
+             .where((F.col("n") > NEIGHBOURS + 1) & (F.col("low") < F.col("high"))).select("region"))
+    order = ["region", "signature", "doc_id"]
+    return stored(stored(rows.join(mixed, "region"), "crowded").repartitionByRange(*order)
+                  .sortWithinPartitions(*order)
+                  .mapInPandas(_numbered_blocks, "doc_id long, group long, block long"), "blocks")
+
+
+def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each two of the sets, whether they share ``percent`` or more of their union."""
+    sizes = np.array([len(s) for s in sets])
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    several = times[column] > 1
+    row = np.repeat(np.arange(len(sets)), sizes)[several]
+    column = (np.cumsum(times > 1) - 1)[column[several]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int((times > 1).sum()), _COLUMNS):
+        at = slice(*np.searchsorted(column, [start, start + _COLUMNS]))
+        has = np.zeros((len(sets), _COLUMNS), np.float32)
+        has[row[at], column[at] - start] = 1
+        shared += has @ has.T
+    shared = shared.astype(np.int64)
+    np.fill_diagonal(shared, sizes)
+    return 100 * shared >= percent * (sizes[:, None] + sizes - shared)
+
+
+def crowded_links(blocks: DataFrame, docs: DataFrame, shingle_words: int,
+                  percent: int) -> DataFrame:
+    """``a, b``: groups with linked documents in one block, each with the smallest it leads to."""
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in text_batches(batches):
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "shingles": [
+                s.tobytes() for s in shingle_sets(batch["text"], shingle_words)]})
+
+    def compare(block: pd.DataFrame) -> pd.DataFrame:
+        names, group = np.unique(block["group"].to_numpy(), return_inverse=True)
+        linked = linked_sets([np.frombuffer(s, np.uint64) for s in block["shingles"]], percent)
+        least = np.arange(len(names))
+        while True:
+            before = least.copy()
+            np.minimum.at(least, group, np.where(linked, least[group], len(names)).min(axis=1))
+            if (least == before).all():
+                return pd.DataFrame({"a": names, "b": names[least]})[names != names[least]]
+
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(
+        blocks.select("doc_id").distinct(), "doc_id")
+    return (blocks.join(texts.mapInPandas(cut, "doc_id long, shingles binary"), "doc_id")
+            .groupBy("block").applyInPandas(compare, "a long, b long").distinct())
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents that are linked by a similarity of ``percent`` or more.
 
@@ -149,13 +234,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     """
     signed = stored(signatures(docs, shingle_words), "signatures")
     sets = stored(signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_a", "set_b")
-                  .agg(F.min("doc_id").alias("doc_id"), F.first("trees").alias("trees")), "sets")
+                  .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
+                       F.first("trees").alias("trees")), "sets")
     pairs = stored(candidate_pairs(sets), "candidates")
     links = stored(confirmed(pairs, docs, shingle_words, percent), "links")
     groups = components(links)
+    crowded = crowded_links(crowded_blocks(sets, groups), docs, shingle_words, percent)
+    merged = components(crowded).toDF("group", "merged")
     named = (sets.select("set_a", "set_b", "doc_id")
              .join(groups, F.col("doc_id") == F.col("node"), "left")
-             .select("set_a", "set_b", F.coalesce("component", "doc_id").alias("smallest")))
+             .withColumn("group", F.coalesce("component", "doc_id")).join(merged, "group", "left")
+             .select("set_a", "set_b", F.coalesce("merged", "group").alias("smallest")))
     full = F.col("n_shingles") > 0
     alone = signed.where(~full | F.col("doc_id").isNull()).withColumn("smallest", F.col("doc_id"))
     linked = signed.where(full & F.col("doc_id").isNotNull()).join(named, ["set_a", "set_b"])
