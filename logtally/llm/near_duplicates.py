@@ -124,11 +124,20 @@ def candidate_pairs(signed: DataFrame) -> DataFrame:
             .mapInPandas(_neighbours, "a long, b long").distinct())
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def candidate_texts(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """``doc_id, text`` of the documents in the pairs.
+
+    Their ids are stored first: from the size of the files, Spark tells whether it can
+    broadcast them and leave the texts in place.
+    """
+    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(),
+                 "candidate-ids")
+    return stored(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+                  .join(ids, "doc_id"), "candidate-texts")
+
+
+def confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The pairs whose shingle sets share at least ``percent`` of their union."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = stored(docs.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id"),
-                   "candidate-texts")
     both = (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text")), "a")
             .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("other")), "b"))
 
@@ -197,17 +206,15 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return 100 * shared >= percent * (sizes[:, None] + sizes - shared)
 
 
-def crowded_links(blocks: DataFrame, docs: DataFrame, shingle_words: int,
+def crowded_links(blocks: DataFrame, texts: DataFrame, shingle_words: int,
                   percent: int) -> DataFrame:
-    """``a, b``: groups with linked documents in one block, each with the smallest it leads to."""
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in text_batches(batches):
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "shingles": [
-                s.tobytes() for s in shingle_sets(batch["text"], shingle_words)]})
+    """``a, b``: groups with linked documents in one block, each with the smallest it leads to.
 
+    ``texts`` has those of all candidates; a document that is nobody's candidate is left out.
+    """
     def compare(block: pd.DataFrame) -> pd.DataFrame:
         names, group = np.unique(block["group"].to_numpy(), return_inverse=True)
-        linked = linked_sets([np.frombuffer(s, np.uint64) for s in block["shingles"]], percent)
+        linked = linked_sets(shingle_sets(block["text"], shingle_words), percent)
         least = np.arange(len(names))
         while True:
             before = least.copy()
@@ -215,10 +222,8 @@ def crowded_links(blocks: DataFrame, docs: DataFrame, shingle_words: int,
             if (least == before).all():
                 return pd.DataFrame({"a": names, "b": names[least]})[names != names[least]]
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(
-        blocks.select("doc_id").distinct(), "doc_id")
-    return (blocks.join(texts.mapInPandas(cut, "doc_id long, shingles binary"), "doc_id")
-            .groupBy("block").applyInPandas(compare, "a long, b long").distinct())
+    return (blocks.join(texts, "doc_id").groupBy("block")
+            .applyInPandas(compare, "a long, b long").distinct())
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -237,9 +242,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
                   .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
                        F.first("trees").alias("trees")), "sets")
     pairs = stored(candidate_pairs(sets), "candidates")
-    links = stored(confirmed(pairs, docs, shingle_words, percent), "links")
+    texts = candidate_texts(pairs, docs)
+    links = stored(confirmed(pairs, texts, shingle_words, percent), "links")
     groups = components(links)
-    crowded = crowded_links(crowded_blocks(sets, groups), docs, shingle_words, percent)
+    crowded = crowded_links(crowded_blocks(sets, groups), texts, shingle_words, percent)
     merged = components(crowded).toDF("group", "merged")
     named = (sets.select("set_a", "set_b", "doc_id")
              .join(groups, F.col("doc_id") == F.col("node"), "left")
