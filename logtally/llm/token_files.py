@@ -30,7 +30,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str) -> None:
 
     A shard is one file; ``shard_start`` counts the ids before the document in it.  The
     end id follows each text.  A missing text has the end id only.  Rows with one
-    ``doc_id`` are ordered by text.  ``path`` must not exist.
+    ``doc_id`` are ordered by a hash of the text, as Spark sends a sample of the sort keys to
+    the driver.  ``path`` must not exist.
     """
     end = np.array([END_ID], "<u4").tobytes()
 
@@ -50,8 +51,9 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str) -> None:
                "compression": "zstd"}
     options |= {f"parquet.enable.dictionary#{name}": "false"
                 for name in ("doc_id", "shard_start", "n_tokens")}
-    (docs.select("doc_id", F.col("text").cast("string")).repartitionByRange("doc_id", "text")
-     .sortWithinPartitions("doc_id", "text")
+    order = ["doc_id", F.xxhash64("text")]
+    (docs.select("doc_id", F.col("text").cast("string")).repartitionByRange(*order)
+     .sortWithinPartitions(*order)
      .mapInPandas(encode, "doc_id long, shard int, shard_start long, n_tokens long, ids array<int>")
      .write.options(**options).parquet(path))
 
