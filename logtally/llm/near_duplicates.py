@@ -8,6 +8,8 @@ a sparse one, with no bucket to fill up.  Candidates are confirmed on the full
 shingle sets, and confirmed links are joined into groups.  Where documents crowd, a
 document's nearest neighbours need not be the ones that it is linked with.  So each
 region that still holds several groups is compared as a whole, in blocks of its order.
+Where a region has several blocks and groups even then, the documents of different
+groups are joined by their rarest shingles, of which linked ones must share one.
 """
 
 from __future__ import annotations
@@ -33,6 +35,10 @@ NEIGHBOURS = 2
 BLOCK_ROWS = 2000
 BLOCK_SHINGLES = 400_000
 _COLUMNS = 4096
+#: Shingles are counted by so many remainders of their hash, to tell rare from frequent.
+_SLOTS = 1 << 16
+#: Documents that share a rare shingle are joined in parts of about so many.
+PART_ROWS = 5000
 
 _rng = np.random.default_rng(8)
 _FACTORS = _rng.integers(1, 1 << 63, TREES * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -153,21 +159,21 @@ def confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: i
     return both.select("a", "b", "text", "other").mapInPandas(keep, "a long, b long")
 
 
-def _numbered_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _numbered_blocks(batches: Iterator[pd.DataFrame], most_rows: int) -> Iterator[pd.DataFrame]:
     """Number runs of rows of one region, each within the bounds of a block."""
     block, region, rows, shingles = TaskContext.get().partitionId() << 40, None, 0, 0
     for batch in batches:
         blocks = []
         for now, n in zip(batch["region"].tolist(), batch["n_shingles"].tolist()):
-            if now != region or rows == BLOCK_ROWS or shingles + n > BLOCK_SHINGLES:
+            if now != region or rows == most_rows or shingles + n > BLOCK_SHINGLES:
                 block, region, rows, shingles = block + 1, now, 0, 0
             rows, shingles = rows + 1, shingles + n
             blocks.append(block)
-        yield batch[["doc_id", "group"]].assign(block=np.array(blocks, np.int64))
+        yield batch[["doc_id", "group", "region"]].assign(block=np.array(blocks, np.int64))
 
 
 def crowded_blocks(sets: DataFrame, groups: DataFrame) -> DataFrame:
-    """``doc_id, group, block``: regions with several groups, cut into blocks.
+    """``doc_id, group, region, block``: regions with several groups, cut into blocks.
 
     A region is all documents with one signature prefix in one tree.  Those with so few
     documents that all were neighbours are left out.
@@ -183,7 +189,8 @@ def crowded_blocks(sets: DataFrame, groups: DataFrame) -> DataFrame:
     order = ["region", "signature", "doc_id"]
     return stored(stored(rows.join(mixed, "region"), "crowded").repartitionByRange(*order)
                   .sortWithinPartitions(*order)
-                  .mapInPandas(_numbered_blocks, "doc_id long, group long, block long"), "blocks")
+                  .mapInPandas(lambda batches: _numbered_blocks(batches, BLOCK_ROWS),
+                               "doc_id long, group long, region long, block long"), "blocks")
 
 
 def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -226,6 +233,90 @@ def crowded_links(blocks: DataFrame, texts: DataFrame, shingle_words: int,
             .applyInPandas(compare, "a long, b long").distinct())
 
 
+def divided_regions(blocks: DataFrame, merged: DataFrame) -> DataFrame:
+    """``doc_id, group``: documents of regions with several blocks and still several groups."""
+    rows = (blocks.join(merged, "group", "left")
+            .select("doc_id", "region", "block", F.coalesce("merged", "group").alias("group")))
+    mixed = (rows.groupBy("region")
+             .agg(*[f(c).alias(f"{f.__name__}_{c}") for f in (F.min, F.max) for c in ("block", "group")])
+             .where("min_block < max_block AND min_group < max_group").select("region"))
+    return rows.join(mixed, "region").select("doc_id", "group").distinct()
+
+
+def rare_shingles(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """``doc_id, group, n_shingles, shingle, place``: each document's rarest shingles.
+
+    All sets are sorted in one order, about from rare to frequent.  Two sets that share
+    ``percent`` of their union then have their first common shingle among those returned.
+    """
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        times = np.zeros(_SLOTS, np.int64)
+        for batch in text_batches(batches):
+            joined = np.concatenate(shingle_sets(batch["text"], shingle_words))
+            times += np.bincount((joined % np.uint64(_SLOTS)).astype(np.int64), minlength=_SLOTS)
+        slots = np.flatnonzero(times)
+        yield pd.DataFrame({"slot": slots, "times": times[slots]})
+
+    counted = (docs.select("text").mapInPandas(count, "slot long, times long")
+               .groupBy("slot").agg(F.sum("times").alias("times")).toPandas())
+    times = np.zeros(_SLOTS, np.int64)
+    times[counted["slot"]] = counted["times"]
+
+    def first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in text_batches(batches):
+            sets = shingle_sets(batch["text"], shingle_words)
+            sizes = np.array([len(s) for s in sets])
+            taken = sizes - -(-percent * sizes // 100) + 1
+            rare = [s[np.lexsort((s, times[(s % np.uint64(_SLOTS)).astype(np.int64)]))[:n]]
+                    for s, n in zip(sets, taken)]
+            row = np.repeat(np.arange(len(sets)), [len(r) for r in rare])
+            yield batch[["doc_id", "group"]].iloc[row].assign(
+                n_shingles=sizes[row], shingle=np.concatenate(rare).view(np.int64),
+                place=np.concatenate([np.arange(len(r)) for r in rare]))
+
+    return docs.select("doc_id", "group", "text").mapInPandas(
+        first, "doc_id long, group long, n_shingles long, shingle long, place long")
+
+
+def distant_pairs(rare: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs ``a < b`` from different groups that may share ``percent`` of their union.
+
+    Two sets whose first common shingle is the given one share no more than what follows
+    it in either.  Of each shingle's documents, only those outside its largest group look
+    for others, and the others are dealt out in parts.
+    """
+    shared = (rare.groupBy("shingle", "group").agg(F.count("*").alias("n"))
+              .groupBy("shingle").agg(F.sum("n").alias("n"), F.count("*").alias("groups"),
+                                      F.max_by("group", F.struct("n", "group")).alias("main"))
+              .where("groups > 1")
+              .select("shingle", "main", F.ceil(F.col("n") / PART_ROWS).alias("parts")))
+    rows = stored(rare.join(shared, "shingle"), "rare-shingles")
+    seeking = (rows.where(F.col("group") != F.col("main"))
+               .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))))
+    others = rows.withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))
+    x, y = seeking.alias("x"), others.alias("y")
+    most = F.least(F.col("x.n_shingles") - F.col("x.place"), F.col("y.n_shingles") - F.col("y.place"))
+    return (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.part") == F.col("y.part"))
+                   & (F.col("x.group") != F.col("y.group"))
+                   & ((F.col("y.group") == F.col("y.main")) | (F.col("x.doc_id") < F.col("y.doc_id")))
+                   & (most * (100 + percent)
+                      >= (F.col("x.n_shingles") + F.col("y.n_shingles")) * percent))
+            .select(F.least("x.doc_id", "y.doc_id").alias("a"),
+                    F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct())
+
+
+def distant_links(divided: DataFrame, texts: DataFrame, shingle_words: int,
+                  percent: int) -> DataFrame:
+    """``a, b``: groups of ``divided`` that have linked documents, wherever these lie."""
+    rare = stored(rare_shingles(stored(divided.join(texts, "doc_id"), "divided-texts"),
+                                shingle_words, percent), "rarest")
+    pairs = stored(distant_pairs(rare, percent), "distant-pairs")
+    links = confirmed(pairs, texts, shingle_words, percent)
+    return (links.join(divided.select(F.col("doc_id").alias("a"), F.col("group").alias("left")), "a")
+            .join(divided.select(F.col("doc_id").alias("b"), F.col("group").alias("right")), "b")
+            .select(F.col("left").alias("a"), F.col("right").alias("b")).distinct())
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents that are linked by a similarity of ``percent`` or more.
 
@@ -245,12 +336,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     texts = candidate_texts(pairs, docs)
     links = stored(confirmed(pairs, texts, shingle_words, percent), "links")
     groups = components(links)
-    crowded = crowded_links(crowded_blocks(sets, groups), texts, shingle_words, percent)
-    merged = components(crowded).toDF("group", "merged")
+    blocks = crowded_blocks(sets, groups)
+    merged = components(crowded_links(blocks, texts, shingle_words, percent)).toDF("group", "merged")
+    divided = stored(divided_regions(blocks, merged), "divided")
+    joined = components(distant_links(divided, texts, shingle_words, percent)).toDF("merged", "joined")
     named = (sets.select("set_a", "set_b", "doc_id")
              .join(groups, F.col("doc_id") == F.col("node"), "left")
              .withColumn("group", F.coalesce("component", "doc_id")).join(merged, "group", "left")
-             .select("set_a", "set_b", F.coalesce("merged", "group").alias("smallest")))
+             .withColumn("merged", F.coalesce("merged", "group")).join(joined, "merged", "left")
+             .select("set_a", "set_b", F.coalesce("joined", "merged").alias("smallest")))
     full = F.col("n_shingles") > 0
     alone = signed.where(~full | F.col("doc_id").isNull()).withColumn("smallest", F.col("doc_id"))
     linked = signed.where(full & F.col("doc_id").isNotNull()).join(named, ["set_a", "set_b"])
