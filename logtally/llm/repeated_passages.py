@@ -1,18 +1,17 @@
-"""Passages that occur again in the corpus, found by automata and cut out.
+"""Passages that occur again in the corpus, found by their windows and cut out.
 
 A passage repeats if some window of its words occurs earlier.  Each window has one
 phrase that stands for it, the one with the least hash; equal windows have equal
-phrases, and a run of windows with the same phrase forms a segment.  Only segments
-whose phrase recurs anywhere are compared.  All segments with one phrase meet in one
-place, copies merged beforehand, where the windows seen so far are compiled into
-Aho-Corasick automata that find every later occurrence in the other segments.
+phrases, and a run of windows with the same phrase forms a segment.  Only windows
+whose phrase recurs anywhere are compared.  The first occurrence of each is a minimum
+that every task takes of its own rows beforehand, so that neither a phrase nor a window
+found all over the corpus has to be gathered in one place.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-import ahocorasick
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +22,6 @@ from logtally.llm.words import as_bytes, hash_words, inside, text_batches, windo
 
 WINDOW = 20
 PHRASE = 6
-#: An automaton is compiled for about so many characters of segments at a time.
-SHARD_CHARS = 100_000
 
 
 def _least_places(values: np.ndarray, size: int) -> np.ndarray:
@@ -83,69 +80,24 @@ def _recurring(batch: pd.DataFrame) -> tuple[list[bytes], pd.DataFrame]:
     return texts, found.merge(pairs, on=["text", "phrase"])
 
 
-def _written(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The words of each segment with a recurring phrase."""
+def _places(found: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """For each window of the segments, its segment's row and its place in the text."""
+    windows = found["windows"].to_numpy(np.int64)
+    row = np.repeat(np.arange(len(found)), windows)
+    step = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
+    return row, found["start"].to_numpy(np.int64)[row] + step
+
+
+def _occurrences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The windows of each segment with a recurring phrase."""
     for batch in text_batches(batches):
         texts, found = _recurring(batch)
-        words, last = [], -1
-        passages = []
-        for text, start, windows in zip(found["text"], found["start"], found["windows"]):
-            if text != last:
-                words, last = texts[text].split(), text
-            passages.append(b" ".join(words[start:start + windows + WINDOW - 1])
-                            .decode("utf-8", "surrogatepass"))
-        yield pd.DataFrame({"phrase": found["phrase"], "passage": passages,
-                            "doc_id": batch["doc_id"].to_numpy()[found["text"]],
-                            "start": found["start"]})
-
-
-def _repeats(group: pd.DataFrame) -> list[int]:
-    """For passages in order of occurrence, which of their windows occur in earlier ones.
-
-    The bit of a window is set if the automaton of all windows finds it to be first in
-    another passage.
-    """
-    automaton = ahocorasick.Automaton()
-    padded, ends = [], []
-    for row, passage in enumerate(group["passage"]):
-        words = passage.split(" ")
-        stops = np.cumsum([len(w) + 1 for w in words]).tolist()
-        text = f" {passage} "
-        for at in range(len(words) - WINDOW + 1):
-            window = text[stops[at - 1] if at else 0:stops[at + WINDOW - 1] + 1]
-            if window not in automaton:
-                automaton.add_word(window, row)
-        padded.append(text)
-        ends.append({stop: at for at, stop in enumerate(stops[WINDOW - 1:])})
-    automaton.make_automaton()
-    return [sum(1 << ends[row][end] for end, first in automaton.iter(text) if first != row)
-            for row, text in enumerate(padded)]
-
-
-def _first_occurrences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """``doc_id, start, repeated`` of distinct passages that come sorted by phrase."""
-    waiting = None
-    for batch in batches:
-        rows = batch if waiting is None else pd.concat([waiting, batch], ignore_index=True)
-        open_from = int((rows["phrase"] != rows["phrase"].iloc[-1]).sum()) if len(rows) else 0
-        waiting = rows.iloc[open_from:]
-        yield _compared(rows.iloc[:open_from])
-    if waiting is not None:
-        yield _compared(waiting)
-
-
-def _compared(rows: pd.DataFrame) -> pd.DataFrame:
-    """Compare the passages of whole phrases, shard by shard."""
-    rows = rows.reset_index(drop=True)
-    repeated = np.zeros(len(rows), np.int64)
-    several = rows[rows.duplicated("phrase", keep=False)]
-    if len(several):
-        group = several["phrase"].ne(several["phrase"].shift()).cumsum()
-        before = several["passage"].str.len().groupby(group).sum().cumsum()
-        for _, shard in several.groupby((before // SHARD_CHARS).reindex(group).to_numpy()):
-            shard = shard.sort_values(["doc_id", "start"])
-            repeated[shard.index] = _repeats(shard)
-    return pd.DataFrame({"doc_id": rows["doc_id"], "start": rows["start"], "repeated": repeated})
+        words, first, _, _ = hash_words(texts)
+        row, at = _places(found)
+        text = found["text"].to_numpy(np.int64)[row]
+        yield pd.DataFrame({"phrase": found["phrase"].to_numpy(np.int64)[row],
+                            "window": window_hashes(words, WINDOW)[first[text] + at].view(np.int64),
+                            "doc_id": batch["doc_id"].to_numpy()[text], "at": at})
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -162,32 +114,26 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     listed = recurring_phrases(docs)
     # Both uses of this join have the same rows, so its shuffled texts are written once.
     listed_docs = docs.join(listed, "doc_id", "left")
-    passages = (listed_docs.mapInPandas(
-        _written, "phrase long, passage string, doc_id long, start int")
-        .groupBy("phrase", "passage").agg(F.min(F.struct("doc_id", "start")).alias("first"))
-        .select("phrase", "passage", "first.*"))
-    firsts = (passages.repartition("phrase").sortWithinPartitions("phrase")
-              .mapInPandas(_first_occurrences, "doc_id long, start int, repeated long")
-              .groupBy("doc_id").agg(F.collect_list("start").alias("starts"),
-                                     F.collect_list("repeated").alias("repeated")))
+    firsts = (listed_docs.mapInPandas(
+        _occurrences, "phrase long, window long, doc_id long, at int")
+        .groupBy("phrase", "window").agg(F.min(F.struct("doc_id", "at")).alias("first"))
+        .select("first.*").groupBy("doc_id").agg(F.collect_list("at").alias("firsts")))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in text_batches(batches):
             texts, found = _recurring(batch)
-            by_text = dict(list(found.groupby("text")))
+            row, places = _places(found)
+            places = pd.Series(places).groupby(found["text"].to_numpy()[row])
+            places = {at: group.to_numpy() for at, group in places}
             rows = []
             for at, text in enumerate(texts):
                 words = text.split()
                 removed = np.zeros(len(words) + 1, np.int64)
-                if at in by_text:
-                    starts, repeated = batch["starts"].iloc[at], batch["repeated"].iloc[at]
-                    first = {} if starts is None else dict(zip(starts, repeated))
-                    for start, windows in zip(by_text[at]["start"], by_text[at]["windows"]):
-                        bits = first.get(start, (1 << windows) - 1)
-                        for step in range(windows):
-                            if bits >> step & 1:
-                                removed[start + step] += 1
-                                removed[start + step + WINDOW] -= 1
+                if at in places:
+                    firsts = batch["firsts"].iloc[at]
+                    again = np.setdiff1d(places[at], [] if firsts is None else firsts)
+                    removed[again] += 1
+                    removed[again + WINDOW] -= 1
                 gone = np.cumsum(removed)[:-1] > 0
                 kept = b" ".join(w for w, g in zip(words, gone.tolist()) if not g) \
                     if gone.any() else b" ".join(words)
