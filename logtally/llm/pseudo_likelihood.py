@@ -6,13 +6,17 @@ the current network on masked positions, and the copies are averaged.  A documen
 score is the sum of the log-probabilities of all its words.
 
 The network predicts numbers of a fixed vocabulary: the most frequent words of the
-corpus have their own, and all others share the rest by their hash.  A number has two
-digits, and the second is predicted with the first known.
+corpus have their own, and one stands for any other word.  A number has two digits, and
+the second is predicted with the first known.  Which other word it is has a probability
+too: its share of the corpus if it is common enough to be listed, or else that of its
+spelling, byte by byte.  As neighbours, the other words share the rest of the numbers by
+their hash.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -20,11 +24,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.llm.tables import read, stored
-from logtally.llm.words import as_bytes, hash_words, text_batches
+from logtally.llm.words import GAP, as_bytes, hash_words, text_batches
 
 BASE = 48
 VOCABULARY = BASE * BASE
 OWN_NUMBER = 1500
+#: At most so many other words are listed with their share; all seen once are spelled.
+LISTED = 100_000
 SIDE = 2
 WIDTH, HIDDEN = 12, 24
 ROUNDS = 2
@@ -35,6 +41,19 @@ STEP = 1 << 15
 
 Network = dict[str, np.ndarray]
 
+_AS_SPACE = np.arange(256, dtype=np.uint8)
+_AS_SPACE[list(GAP)] = 32
+
+
+class Vocabulary(NamedTuple):
+    """Word hashes, each kind sorted, and the logarithms of what tells other words apart."""
+
+    frequent: np.ndarray
+    listed: np.ndarray
+    shares: np.ndarray
+    spelled: float
+    letters: np.ndarray
+
 
 def word_counts(docs: DataFrame) -> DataFrame:
     """``word, count``: how often each word's hash occurs in all texts."""
@@ -47,6 +66,58 @@ def word_counts(docs: DataFrame) -> DataFrame:
         count, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
+def _byte_pairs(texts: list[bytes]) -> np.ndarray:
+    """For each byte of the texts joined by one space, it and the one before as a number.
+
+    A space stands for all that separates words, and is also before the first and after
+    the last byte.
+    """
+    data = _AS_SPACE[np.frombuffer(b" " + b" ".join(texts) + b" ", np.uint8)].astype(np.int64)
+    return data[:-1] * 256 + data[1:]
+
+
+def letter_chances(docs: DataFrame) -> np.ndarray:
+    """Log-probability of each byte after each other one in a word; a space ends the word."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        times = np.zeros(1 << 16, np.int64)
+        for batch in text_batches(batches):
+            times += np.bincount(_byte_pairs(as_bytes(batch["text"])), minlength=1 << 16)
+        pairs = np.flatnonzero(times)
+        yield pd.DataFrame({"pair": pairs, "times": times[pairs]})
+
+    seen = docs.select(F.col("text").cast("string")).mapInPandas(
+        count, "pair long, times long").groupBy("pair").agg(F.sum("times").alias("times")).toPandas()
+    times = np.full(1 << 16, 0.1)
+    times[seen["pair"]] += seen["times"]
+    times[32 * 257] = 1e-9  # no word is empty
+    times = times.reshape(256, 256)
+    return np.log(times / times.sum(1, keepdims=True)).ravel()
+
+
+def _listed(counts: DataFrame, frequent: np.ndarray) -> pd.DataFrame:
+    """The most frequent words without a number of their own, seen twice or more."""
+    step = F.floor(F.log2("count") * 8)
+    sizes = (counts.where("count > 1").groupBy(step.alias("step")).agg(F.count("*").alias("n"))
+             .toPandas().sort_values("step", ascending=False))
+    fits = sizes["step"][sizes["n"].cumsum() <= LISTED + len(frequent)]
+    if not len(fits):
+        return pd.DataFrame({"word": np.zeros(0, np.uint64), "count": np.zeros(0, np.int64)})
+    words = counts.where((F.col("count") > 1) & (step >= int(fits.min()))).toPandas()
+    words["word"] = words["word"].to_numpy(np.int64).view(np.uint64)
+    return words[~words["word"].isin(frequent)].sort_values("word")
+
+
+def other_words(vocabulary: Vocabulary, texts: list[bytes], words: np.ndarray,
+                starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Log-probability of each word among those without a number of their own."""
+    steps = np.concatenate([[0.0], np.cumsum(vocabulary.letters[_byte_pairs(texts)])])
+    chances = vocabulary.spelled + steps[ends + 1] - steps[starts]
+    if len(vocabulary.listed):
+        at = np.minimum(np.searchsorted(vocabulary.listed, words), len(vocabulary.listed) - 1)
+        chances = np.where(vocabulary.listed[at] == words, vocabulary.shares[at], chances)
+    return chances
+
+
 def numbered(words: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     """Vocabulary numbers of word hashes; ``frequent`` is sorted."""
     shared = (words % np.uint64(VOCABULARY - len(frequent))).astype(np.int64) + len(frequent)
@@ -146,7 +217,8 @@ def _improved(docs: DataFrame, net: Network, frequent: np.ndarray, turn: int) ->
             chosen = np.random.default_rng(turn).permutation(
                 np.arange(turn % MASKED, len(numbers), MASKED))
             if len(chosen):
-                better = train(net, _windows(numbers, first)[chosen], numbers[chosen])
+                better = train(net, _windows(numbers, first)[chosen],
+                               np.minimum(numbers, len(frequent))[chosen])
                 yield pd.DataFrame({"layer": list(better), "positions": len(chosen), "values": [
                     v.ravel().astype(float) * len(chosen) for v in better.values()]})
 
@@ -161,34 +233,44 @@ def _improved(docs: DataFrame, net: Network, frequent: np.ndarray, turn: int) ->
             .to_numpy(np.float32).reshape(values.shape) for name, values in net.items()}
 
 
-def fit(docs: DataFrame, rounds: int = ROUNDS) -> tuple[Network, np.ndarray]:
-    """The network trained on all texts, and the sorted hashes of the frequent words."""
+def fit(docs: DataFrame, rounds: int = ROUNDS) -> tuple[Network, Vocabulary]:
+    """The network trained on all texts, and their vocabulary."""
     counts = stored(word_counts(docs), "word-counts")
     total = counts.agg(F.sum("count")).first()[0] or 0
     top = counts.orderBy(F.desc("count"), "word").limit(OWN_NUMBER).toPandas()
     top["word"] = top["word"].to_numpy(np.int64).view(np.uint64)
     top = top.sort_values("word")
     frequent, own = top["word"].to_numpy(), top["count"].to_numpy(float)
-    rest = np.full(VOCABULARY - len(own), (total - own.sum() + 1) / (VOCABULARY - len(own)))
+    rest = np.zeros(VOCABULARY - len(own))
+    rest[0] = total - own.sum() + 1
+    listed = _listed(counts, frequent)
+    vocabulary = Vocabulary(
+        frequent, listed["word"].to_numpy(), np.log(listed["count"].to_numpy(float) / rest[0]),
+        float(np.log((rest[0] - listed["count"].sum()) / rest[0])), letter_chances(docs))
     net = new_network(np.concatenate([own, rest]) / (total + 1))
     for turn in range(rounds):
         net = _improved(docs, net, frequent, turn)
-    return net, frequent
+    return net, vocabulary
 
 
-def scored(docs: DataFrame, model: tuple[Network, np.ndarray]) -> DataFrame:
+def scored(docs: DataFrame, model: tuple[Network, Vocabulary]) -> DataFrame:
     """``doc_id, n_words, log_likelihood, per_word`` for each row of ``docs``.
 
     A text without words, or a missing one, has likelihood 0 and no value per word.
     Repeated rows get the same score.  Other columns are ignored.
     """
-    net, frequent = model
+    net, vocabulary = model
+    frequent = vocabulary.frequent
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in text_batches(batches):
-            words, first, _, _ = hash_words(as_bytes(batch["text"]))
+            texts = as_bytes(batch["text"])
+            words, first, starts, ends = hash_words(texts)
             numbers = numbered(words, frequent)
-            chances = log_probabilities(net, _windows(numbers, first), numbers)
+            chances = log_probabilities(net, _windows(numbers, first),
+                                        np.minimum(numbers, len(frequent))).astype(float)
+            other = numbers >= len(frequent)
+            chances[other] += other_words(vocabulary, texts, words[other], starts[other], ends[other])
             total = np.concatenate([[0.0], np.cumsum(chances, dtype=float)])[first]
             yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy(), "n_words": np.diff(first),
                                 "log_likelihood": np.diff(total)})
