@@ -34,8 +34,8 @@ LISTED = 100_000
 SIDE = 2
 WIDTH, HIDDEN = 12, 24
 ROUNDS = 2
-#: One position in so many is masked in training; another one in each round.
-MASKED = 8
+#: One position in so many is masked in each round, so that every one is predicted once.
+MASKED = ROUNDS
 BATCH = 512
 STEP = 1 << 15
 
@@ -204,6 +204,11 @@ def train(net: Network, around: np.ndarray, target: np.ndarray, rate: float = 0.
     return net
 
 
+def masked(positions: int, turn: int) -> np.ndarray:
+    """The positions to predict in a round, in random order."""
+    return np.random.default_rng(turn).permutation(np.arange(turn % MASKED, positions, MASKED))
+
+
 def _improved(docs: DataFrame, net: Network, frequent: np.ndarray, turn: int) -> Network:
     """Average of the networks that blocks of the corpus make of ``net``.
 
@@ -214,8 +219,7 @@ def _improved(docs: DataFrame, net: Network, frequent: np.ndarray, turn: int) ->
         for batch in text_batches(batches, 8 << 20):
             words, first, _, _ = hash_words(as_bytes(batch["text"]))
             numbers = numbered(words, frequent)
-            chosen = np.random.default_rng(turn).permutation(
-                np.arange(turn % MASKED, len(numbers), MASKED))
+            chosen = masked(len(numbers), turn)
             if len(chosen):
                 better = train(net, _windows(numbers, first)[chosen],
                                np.minimum(numbers, len(frequent))[chosen])
