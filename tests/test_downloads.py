@@ -1,6 +1,6 @@
 import pytest
 
-from conftest import as_set, make_requests
+from request_rows import as_set, make_requests
 from logtally.operators import downloads as dl
 from logtally.sources.catalog import gem_name_catalog
 

@@ -1,6 +1,6 @@
 """Physical plans: no Python evaluation, one scan per shared pass, broadcast lookups."""
 
-from conftest import data_dir
+from request_rows import data_dir
 from logtally.plans import download_jobs, line_jobs, rollup_jobs, stats_jobs
 
 

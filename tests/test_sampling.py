@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from request_rows import data_dir
 from logtally.operators import rollups
 from logtally.plans import rollup_jobs
 from logtally.session import read_table

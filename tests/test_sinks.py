@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from conftest import make_requests
+from request_rows import make_requests
 from logtally.operators import stats as st
 from logtally.sinks.writers import write_download_facts, write_rollup_parquet, write_stats_json
 
@@ -90,7 +90,7 @@ def test_jobs_over_raw_objects(spark, scratch):
     from logtally.session import read_table
     from logtally.sources.catalog import gem_name_catalog
     from logtally.sources.lines import decode_stats_lines
-    from conftest import data_dir
+    from request_rows import data_dir
     folder = data_dir("sf0.001")
     lines = read_table(spark, folder, "log_lines")
     root = _out(scratch, "archive")

@@ -1,6 +1,6 @@
 import json
 
-from conftest import make_requests
+from request_rows import make_requests
 from logtally.operators import stats as st
 from logtally.sinks.writers import stats_document
 
@@ -27,7 +27,7 @@ def _stats(df, **kw):
 def test_two_commands(spark):
     got = _stats(make_requests(spark, BASE))
     day = "2025-03-01"
-    assert got[(day, "tls_cipher", "TLS_AES_128_GCM_SHA256")] == (2, 2)
+    assert got[(day, "tls_cipher", "TLS_TEST_CIPHER")] == (2, 2)
     assert got[(day, "rubygems", "2.7.6")] == (1, 1)
     assert got[(day, "rubygems", "2.6.11")] == (1, 1)
     assert got[(day, "bundler", "1.16.1")] == (1, 1)
@@ -56,7 +56,7 @@ def test_clients_and_quarantine(spark):
         {"timestamp": "2025-03-02 00:00:01", "client_ip": "192.0.2.9", "tls_cipher": ""},
     ]
     got = _stats(make_requests(spark, rows))
-    assert got[("2025-03-01", "tls_cipher", "TLS_AES_128_GCM_SHA256")] == (4, 2)
+    assert got[("2025-03-01", "tls_cipher", "TLS_TEST_CIPHER")] == (4, 2)
     assert got[("2025-03-01", "tls_cipher", "")] == (1, 1)
     assert got[("2025-03-02", "tls_cipher", "")] == (1, 1)
     bad = {r["error"] for r in st.quarantined(st.stat_commands(make_requests(spark, rows)))

@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from request_rows import data_dir
 from logtally.operators import stats as st
 from logtally.plans import stream_jobs
 from logtally.session import read_table
