@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.functions.user_agent import matches_no_family
+from logtally.operators.enrich import fence, with_client_key
 
 # Index files: each fetch stands for one user command, whatever the query.
 INDEX_PATHS = ["/latest_specs.4.8.gz", "/prerelease_specs.4.8.gz", "/specs.4.8.gz", "/versions"]
@@ -95,11 +96,35 @@ def is_storage_download(host: Column, path: Column, storage_host: str = STORAGE_
     return (host == storage_host) & path.startswith("/gems/")
 
 
-def sample_requests(requests: DataFrame, one_in: int, seed: int | None = None) -> DataFrame:
-    """Keep each row independently with probability ``1/one_in`` (Bernoulli sample)."""
+def in_sample(key: Column, one_in: int, seed: int) -> Column:
+    """Whether a key belongs to the seeded sample of one key in ``one_in``; null stays out."""
+    return key.isNotNull() & (F.pmod(F.xxhash64(F.lit(seed), key), F.lit(one_in)) == 0)
+
+
+def sample_requests(requests: DataFrame, one_in: int, seed: int | None = None,
+                    key: str | None = None) -> DataFrame:
+    """Keep one in ``one_in`` rows at random, or all rows of one in ``one_in`` keys.
+
+    Without ``key`` each row is drawn on its own (Bernoulli sample).  With it, the choice
+    depends on the seed and the value of that column alone, so it is the same in every
+    run, order and subset of the rows; rows without a value are left out.
+    """
+    if key is not None:
+        return requests.filter(in_sample(F.col(key), one_in, seed or 0))
     return requests.sample(withReplacement=False, fraction=1.0 / one_in, seed=seed)
 
 
+def client_sample(requests: DataFrame, one_in: int = 10, seed: int = 0) -> DataFrame:
+    """All requests of one client in ``one_in``, unchanged.
+
+    Clients are canonical addresses, so all spellings of one address go together; rows
+    with an invalid address are left out.  The sample of some of the requests is their
+    part of the whole sample.
+    """
+    keyed = fence(with_client_key(requests))
+    return sample_requests(keyed, one_in, seed, "client_key").select(*requests.columns)
+
+
 def typed_log_columns(requests: DataFrame) -> DataFrame:
     """The 30 logged columns with their declared types."""
     return requests.select(*[F.col(c).cast(LOG_TYPES.get(c, "string")).alias(c)

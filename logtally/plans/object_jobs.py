@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logtally.operators import objects
 from logtally.session import read_table, run_dir
+from logtally.sources.events import delivery_records
 from logtally.sources.events import storage_event_records as flatten_records
 
 # Sample spread of the archive: first archived day, last day, number of picks.
@@ -53,6 +54,27 @@ def object_output_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return objects.with_output_keys(event_routing(spark, data_dir))
 
 
+def delivery_outcomes(spark: SparkSession, data_dir: str, on_error: str = "report") -> DataFrame:
+    """Per delivered notification, how far strict routing gets and what must come again."""
+    return objects.delivery_outcomes(delivery_records(read_table(spark, data_dir, "notifications")),
+                                     on_error=on_error)
+
+
+def backfill_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, the archived objects handled so far and those still to be restored.
+
+    The pending objects' keys and sizes are stored as the list of restores to request.
+    """
+    path = run_dir(spark, "backfill-progress")
+    routed = objects.route_object_events(storage_event_records(spark, data_dir), allow_backfill=True)
+    (objects.with_progress(read_table(spark, data_dir, "log_objects"), routed)
+     .write.partitionBy("handled").parquet(f"{path}/objects"))
+    progress = spark.read.schema("key string, size long, year string, month string, handled boolean") \
+        .parquet(f"{path}/objects")
+    progress.where("NOT handled").select("key", "size").write.parquet(f"{path}/restores")
+    return objects.backfill_progress(progress)
+
+
 # Cross-checks in DuckDB SQL over the same tables, used by the tests.
 ARCHIVE_INVENTORY_SQL = """WITH m AS (
   SELECT regexp_extract(key, 'fastly_json/(\\d{4}).(\\d{2})', 1) AS year,
@@ -83,3 +105,26 @@ SELECT message_id, json_extract_string(r, '$.eventName') AS event_name,
        json_extract_string(r, '$.s3.object.key') AS url_key,
        CAST(json_extract(r, '$.s3.object.size') AS BIGINT) AS object_size
 FROM records"""
+_ROUTED_SQL = f"""routed AS (
+  SELECT message_id, event_name, CASE
+    WHEN event_name IS NULL THEN 'skipped'
+    WHEN event_name = 'ObjectRestore:Completed' THEN 'backfill'
+    WHEN event_name NOT IN ('ObjectCreated:Put', 'ObjectCreated:Post', 'ObjectCreated:Copy',
+                            'ObjectCreated:CompleteMultipartUpload') THEN 'error'
+    ELSE 'incremental' END AS lane, bucket, url_key
+  FROM ({STORAGE_EVENT_RECORDS_SQL})
+)"""
+BACKFILL_PROGRESS_SQL = f"""WITH {_ROUTED_SQL}, announced AS (
+  SELECT DISTINCT replace(replace(url_key, '%3A', ':'), '%20', ' ') AS key FROM routed
+  WHERE lane IN ('incremental', 'backfill') AND bucket IS NOT NULL AND url_key IS NOT NULL
+), m AS (
+  SELECT regexp_extract(key, 'fastly_json/(\\d{{4}}).(\\d{{2}})', 1) AS year,
+         regexp_extract(key, 'fastly_json/(\\d{{4}}).(\\d{{2}})', 2) AS month, size,
+         key IN (SELECT key FROM announced) AS handled
+  FROM log_objects WHERE regexp_matches(key, 'fastly_json/(\\d{{4}}).(\\d{{2}})')
+)
+SELECT year, month, CAST(count(*) AS BIGINT) AS objects, CAST(sum(size) AS BIGINT) AS bytes,
+       CAST(count(*) FILTER (WHERE handled) AS BIGINT) AS handled,
+       CAST(count(*) FILTER (WHERE NOT handled) AS BIGINT) AS pending,
+       CAST(coalesce(sum(size) FILTER (WHERE NOT handled), 0) AS BIGINT) AS pending_bytes
+FROM m GROUP BY GROUPING SETS ((year, month), ())"""

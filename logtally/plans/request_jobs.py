@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from logtally.functions.timeparts import event_time
 from logtally.functions.user_agent import AGENT_FIELDS, ROLLUP_FIELDS
-from logtally.operators import enrich, filters, objects
+from logtally.operators import enrich, filters, objects, service
 from logtally.plans import sql_fragments as sql
-from logtally.session import read_table
+from logtally.session import read_table, run_dir
 
 ACCESS_LOG_VIEW = "access_logs"
+# Seed that fixes which clients the sample keeps.
+SAMPLE_SEED = 1
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,6 +100,19 @@ def late_rows_per_object(spark: SparkSession, data_dir: str) -> DataFrame:
     return objects.late_rows_per_object(_requests(spark, data_dir))
 
 
+def client_sample(spark: SparkSession, data_dir: str, one_in: int = 10, seed: int = SAMPLE_SEED
+                  ) -> DataFrame:
+    """All requests of one client in ten; the same seed always keeps the same clients."""
+    return filters.client_sample(_requests(spark, data_dir), one_in, seed)
+
+
+def cdn_daily_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and CDN datacenter, traffic, cache hits, server errors and response times."""
+    path = run_dir(spark, "cdn-daily-service")
+    service.service_counts(_requests(spark, data_dir)).write.parquet(path)
+    return service.daily_service(spark.read.parquet(path))
+
+
 # Cross-checks in DuckDB SQL over the same tables, used by the tests.
 COMMAND_REQUESTS_SQL = f"SELECT * FROM requests WHERE {sql.COMMAND_PREDICATE}"
 CLIENT_KEYS_SQL = f"""WITH r AS (SELECT source_file, client_ip FROM requests),
@@ -129,3 +144,10 @@ SELECT source_file, object_day, CAST(count(*) AS BIGINT) AS rows,
        CAST(count(*) FILTER (WHERE d < object_day) AS BIGINT) AS earlier_rows,
        CAST(count(*) FILTER (WHERE d > object_day) AS BIGINT) AS later_rows
 FROM r GROUP BY 1, 2"""
+CDN_DAILY_SERVICE_SQL = """SELECT substr(timestamp, 1, 10) AS day, server_datacenter,
+  CAST(count(*) AS BIGINT) AS requests, CAST(sum(response_bytes) AS BIGINT) AS bytes,
+  CAST(count(*) FILTER (WHERE starts_with(cache_state, 'HIT')) AS BIGINT) AS cache_hits,
+  CAST(count(*) FILTER (WHERE regexp_full_match(response_status, '0*5[0-9][0-9]')) AS BIGINT)
+    AS server_errors,
+  quantile_disc(time_elapsed, 0.5) AS median_ms, quantile_disc(time_elapsed, 0.95) AS p95_ms
+FROM requests WHERE length(timestamp) >= 10 GROUP BY 1, 2"""

@@ -3,12 +3,12 @@
 A payload is either a notification envelope whose ``Records[].Sns.Message`` is
 a storage event as JSON text, or a storage event itself.  One schema covers
 both shapes, so each payload is parsed once and the envelope's messages once
-more.
+more.  Records stay in their order until they become rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _RECORD_FIELDS = ("eventName:string, eventTime:string, "
@@ -18,27 +18,27 @@ STORAGE_EVENT_SCHEMA = f"struct<Records:array<struct<{_RECORD_FIELDS}>>>"
 PAYLOAD_SCHEMA = f"struct<Records:array<struct<Sns:struct<Message:string>, {_RECORD_FIELDS}>>>"
 
 
+def delivery_records(notifications: DataFrame) -> DataFrame:
+    """Each delivery with ``records``, its storage records in the order of the payload.
+
+    Deliveries without records have an empty list; redeliveries repeat.
+    """
+    def described(r: Column) -> Column:
+        return F.struct(r["eventName"].alias("event_name"), r["eventTime"].alias("event_time"),
+                        r["s3"]["bucket"]["name"].alias("bucket"),
+                        r["s3"]["object"]["key"].alias("url_key"),
+                        r["s3"]["object"]["size"].alias("object_size"))
+
+    # An envelope item carries a message; a bare storage event's item is the record.
+    items = F.from_json("payload", PAYLOAD_SCHEMA)["Records"]
+    per_item = F.transform(items, lambda item: F.when(
+        item["Sns"].isNotNull(), F.coalesce(F.transform(
+            F.from_json(item["Sns"]["Message"], STORAGE_EVENT_SCHEMA)["Records"], described),
+            F.array())).otherwise(F.array(described(item))))
+    return notifications.withColumn("records", F.coalesce(F.flatten(per_item), F.array()))
+
+
 def storage_event_records(notifications: DataFrame) -> DataFrame:
     """One row per storage record per delivered message, redeliveries repeating."""
-    outer = notifications.select(
-        "message_id", F.from_json("payload", PAYLOAD_SCHEMA).alias("_p"))
-    items = outer.select("message_id", F.explode(F.col("_p.Records")).alias("_item"))
-    # An envelope item carries a message; a bare storage event's item is the record.
-    records = items.select(
-        "message_id",
-        F.when(F.col("_item.Sns").isNotNull(),
-               F.from_json(F.col("_item.Sns.Message"), STORAGE_EVENT_SCHEMA)["Records"])
-        .otherwise(F.array(F.struct(
-            F.col("_item.eventName").alias("eventName"),
-            F.col("_item.eventTime").alias("eventTime"),
-            F.col("_item.s3").alias("s3"))))
-        .alias("_records"))
-    flat = records.select("message_id", F.explode("_records").alias("r"))
-    return flat.select(
-        "message_id",
-        F.col("r.eventName").alias("event_name"),
-        F.col("r.eventTime").alias("event_time"),
-        F.col("r.s3.bucket.name").alias("bucket"),
-        F.col("r.s3.object.key").alias("url_key"),
-        F.col("r.s3.object.size").alias("object_size"),
-    )
+    listed = delivery_records(notifications.select("message_id", "payload"))
+    return listed.select("message_id", F.inline("records"))

@@ -1,10 +1,11 @@
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from logtally.functions.objectkeys import download_key
 from logtally.operators import objects
-from logtally.sources.events import storage_event_records
+from logtally.sources.events import delivery_records, storage_event_records
 
 N = "2025-04-01T04:00:00.000-madeUpObjectName0001"
 
@@ -82,3 +83,40 @@ def test_archive_inventory_and_sample(spark):
     assert {r["day"]: r["candidates"] for r in sample} == {"2017-06-04": 2, "2017-06-06": 1}
     again = objects.log_file_sample(df, "2017-06-04", "2017-06-07", 2, seed=1).collect()
     assert sorted(sample) == sorted(again)
+
+
+def test_strict_deliveries(spark):
+    """A delivery ends at its first faulty record; what stands before it is handled."""
+    put, post = "ObjectCreated:Put", "ObjectRestore:Post"
+    payloads = {  # made up for the test
+        "stops": _envelope([_record(put, "a"), _record(None, "b"), _record(post, "c"),
+                            _record(put, "d"), _record(post, "e")]),
+        "first": json.dumps({"Records": [_record(put, "%FF"), _record(put, "f")]}),
+        "fine": _envelope([_record(put, "g"), _record("ObjectRestore:Completed", "h")]),
+        "empty": json.dumps({"Event": "s3:TestEvent"}), "broken": "{", "none": None}
+    notes = spark.createDataFrame([(m, None, p) for m, p in [*payloads.items(), ("fine", payloads["fine"])]],
+                                  "message_id string, received_at timestamp, payload string")
+    deliveries = delivery_records(notes)
+    got = sorted(tuple(r)[:1] + tuple(r)[2:] for r in objects.delivery_outcomes(deliveries).collect())
+    assert got == [("broken", 0, 0, 0, 0, None), ("empty", 0, 0, 0, 0, None), ("fine", 2, 1, 1, 0, None),
+                   ("fine", 2, 1, 1, 0, None), ("first", 2, 0, 0, 2, put), ("none", 0, 0, 0, 0, None),
+                   ("stops", 5, 1, 1, 3, post)]
+    assert sorted(r["url_key"] for r in objects.handled_records(deliveries).collect()) == [
+        "a", "b", "g", "g", "h", "h"]
+    with pytest.raises(Exception, match="faulty storage record .ObjectRestore:Post"):
+        objects.delivery_outcomes(deliveries.where("message_id = 'stops'"), on_error="fail").collect()
+    good = deliveries.where("message_id = 'fine'")
+    assert objects.delivery_outcomes(good, on_error="fail").count() == 2
+    records = storage_event_records(notes)
+    with pytest.raises(Exception, match="faulty storage record"):
+        objects.route_object_events(records, on_error="fail").collect()
+
+
+def test_backfill_progress(spark):
+    keys = [(f"fastly_json/2017-06-0{d}T00.log.gz", 10 * d) for d in range(1, 5)] + [("other", 1)]
+    listing = spark.createDataFrame(keys, "key string, size bigint")
+    lanes = [(keys[0][0], "backfill"), (keys[0][0], "incremental"), (keys[1][0], "skipped"),
+             (keys[2][0].upper(), "backfill"), ("unlisted", "backfill")]
+    progress = objects.with_progress(listing, spark.createDataFrame(lanes, "key string, lane string"))
+    assert {tuple(r) for r in objects.backfill_progress(progress).collect()} == {
+        ("2017", "06", 4, 100, 1, 3, 90), (None, None, 4, 100, 1, 3, 90)}

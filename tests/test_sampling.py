@@ -5,7 +5,8 @@ import math
 from pyspark.sql import functions as F
 
 from request_rows import data_dir
-from logtally.operators import rollups
+from logtally.operators import filters, rollups
+from logtally.operators.enrich import with_client_key
 from logtally.plans import rollup_jobs
 from logtally.session import read_table
 
@@ -39,3 +40,19 @@ def test_sampled_requests_parquet(spark):
     missing = out.select(*cols).exceptAll(read_table(spark, folder, "requests").select(*cols))
     assert missing.count() == 0
     assert out.filter(F.col("day") != F.substring("timestamp", 9, 2)).count() == 0
+
+
+def test_client_sample(spark):
+    """A day's sample is that day's part of the whole sample, with all rows of its clients."""
+    requests = read_table(spark, data_dir("sf0.01"), "requests")
+    keyed = with_client_key(requests).where("client_key IS NOT NULL")
+    clients = keyed.select("client_key").distinct().count()
+    whole = filters.client_sample(requests, 10, seed=3)
+    assert whole.columns == requests.columns
+    chosen = with_client_key(whole).select("client_key").distinct()
+    assert abs(chosen.count() - clients / 10) <= 4 * math.sqrt(clients / 10)
+    assert keyed.join(chosen, "client_key").count() == whole.count()
+    day = F.col("timestamp").startswith("2025-03-10")
+    part = filters.client_sample(requests.where(day).repartition(3), 10, seed=3)
+    assert part.exceptAll(whole.where(day)).count() == 0 and part.count() == whole.where(day).count()
+    assert whole.exceptAll(filters.client_sample(requests, 10, seed=4)).count() > 0
