@@ -131,19 +131,27 @@ def typed_log_columns(requests: DataFrame) -> DataFrame:
                              for c in LOG_COLUMNS])
 
 
-def non_null_columns(df: DataFrame, columns: list[str]) -> list[str]:
+def non_null_columns(df: DataFrame, columns: list[str], stored: dict[str, int] | None = None
+                     ) -> list[str]:
     """The listed columns that hold at least one non-null value.
 
-    Each column is probed for one non-null row with a limit, so a populated
-    column is settled by the first split that holds a value; only a column
-    that really is null throughout is scanned to the end.
+    ``stored`` may give the number of values of some columns as known from the files
+    (see :func:`~logtally.sources.footers.value_counts`).  The others are settled together
+    by one aggregate, in one pass.
     """
-    return [c for c in columns
-            if df.select(c).filter(F.col(c).isNotNull()).limit(1).count() > 0]
+    known = stored or {}
+    unknown = [c for c in columns if c not in known]
+    counted = df.agg(*[F.count(c).alias(c) for c in unknown]).first().asDict() if unknown else {}
+    return [c for c in columns if {**counted, **known}[c]]
 
 
-def conform_columns(requests: DataFrame) -> DataFrame:
-    """Typed log columns, then every column that is null throughout dropped."""
+def conform_columns(requests: DataFrame, stored: dict[str, int] | None = None) -> DataFrame:
+    """Typed log columns, then every column that is null throughout dropped.
+
+    ``stored`` has the number of values of the stored columns, where the files tell it.
+    It holds for a column unless the declared type changes its values.
+    """
     typed = typed_log_columns(requests)
-    keep = non_null_columns(typed, LOG_COLUMNS)
-    return typed.select(*keep)
+    same = {c: n for c, n in (stored or {}).items()
+            if n == 0 or c in typed.columns and typed.schema[c].dataType == requests.schema[c].dataType}
+    return typed.select(*non_null_columns(typed, LOG_COLUMNS, same))

@@ -23,14 +23,13 @@ from pyspark.sql import functions as F
 from logtally.functions.timeparts import bucket_of
 from logtally.operators.enrich import fence, memoised, with_agent_fields, with_client_key
 from logtally.operators.filters import command_requests
+from logtally.session import client_hash_key
 
 COUNTED_FIELDS = ["tls_cipher", "rubygems", "bundler", "ruby", "platform", "ci", "gemstash"]
 REPORT_FIELDS = ["tls_cipher", "server_region", "rubygems", "bundler", "ruby", "platform",
                  "ci", "gemstash"]
 AGENT_STAT_FIELDS = ["rubygems", "bundler", "ruby", "platform", "ci", "gemstash"]
 
-DEFAULT_HASH_KEY = "logtally-client-hash"
-
 
 def stat_commands(requests: DataFrame, grain: str = "day", gemstash_fix: bool = False,
                   extra_cols: tuple[str, ...] = (),
@@ -116,17 +115,19 @@ def daily_stats_approx(requests: DataFrame, relative_error: float = 0.01) -> Dat
                       unique.alias("unique"))
 
 
-def client_hash(key: F.Column, hash_key: str = DEFAULT_HASH_KEY) -> F.Column:
+def client_hash(key: F.Column, hash_key: str) -> F.Column:
     """A keyed one-way hash of a client key (SHA-256 of secret and key)."""
     return F.sha2(F.concat(F.lit(hash_key), F.lit("\u0000"), key), 256)
 
 
-def client_stats_partials(requests: DataFrame, hash_key: str = DEFAULT_HASH_KEY) -> DataFrame:
+def client_stats_partials(requests: DataFrame, hash_key: str | None = None) -> DataFrame:
     """Mergeable per-object partials: one row per object, day, field, value and client.
 
     The client address is replaced by a keyed hash, so stored partials hold no
-    addresses.
+    addresses.  The key is a setting unless given (see
+    :func:`~logtally.session.client_hash_key`).
     """
+    hash_key = hash_key or client_hash_key(requests.sparkSession)
     extra = ("source_file",)
     values = stat_values(stat_commands(requests, extra_cols=extra), extra).withColumn(
         "client_hash", client_hash(F.col("client_key"), hash_key))

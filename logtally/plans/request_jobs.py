@@ -9,7 +9,8 @@ from logtally.functions.timeparts import event_time
 from logtally.functions.user_agent import AGENT_FIELDS, ROLLUP_FIELDS
 from logtally.operators import enrich, filters, objects, service
 from logtally.plans import sql_fragments as sql
-from logtally.session import read_table, run_dir
+from logtally.session import read_table, run_dir, table_path
+from logtally.sources.footers import value_counts
 
 ACCESS_LOG_VIEW = "access_logs"
 # Seed that fixes which clients the sample keeps.
@@ -56,7 +57,8 @@ def unknown_user_agents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conformed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed log columns with the all-null columns dropped."""
-    return filters.conform_columns(_requests(spark, data_dir))
+    return filters.conform_columns(_requests(spark, data_dir),
+                                   value_counts(spark, table_path(data_dir, "requests")))
 
 
 def access_log_view(spark: SparkSession, data_dir: str, view_name: str = ACCESS_LOG_VIEW

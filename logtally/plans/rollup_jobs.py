@@ -9,8 +9,9 @@ from logtally.functions.timeparts import year_month_day
 from logtally.functions.user_agent import ROLLUP_FIELDS
 from logtally.operators import enrich, filters, rollups
 from logtally.plans import sql_fragments as sql
-from logtally.session import read_table, run_dir
+from logtally.session import read_table, run_dir, table_path
 from logtally.sinks.writers import write_requests_parquet, write_rollup_parquet
+from logtally.sources.footers import value_counts
 
 ROLLUP_ONE_IN = 4000
 PARQUET_ONE_IN = 1000
@@ -47,9 +48,9 @@ def sampled_requests_parquet(spark: SparkSession, data_dir: str, seed: int | Non
     the whole input before sampling.
     """
     req = _requests(spark, data_dir)
-    typed = filters.typed_log_columns(req)
-    keep = filters.non_null_columns(typed, filters.LOG_COLUMNS)
-    sample = filters.sample_requests(typed.select(*keep), PARQUET_ONE_IN, seed)
+    conformed = filters.conform_columns(req, value_counts(spark, table_path(data_dir, "requests")))
+    keep = conformed.columns
+    sample = filters.sample_requests(conformed, PARQUET_ONE_IN, seed)
     with_agent = enrich.with_rollup_fields(sample)
     ymd = year_month_day(F.col("timestamp"))
     out = with_agent.select("*", *[c.alias(k) for k, c in ymd.items()])

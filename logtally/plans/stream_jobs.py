@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from logtally.operators.downloads import download_facts
 from logtally.session import read_table, run_dir
 from logtally.sources.catalog import gem_name_catalog
+from logtally.sources.line_store import read_line_store, write_line_store
 from logtally.sources.lines import decode_download_lines
 from logtally.streaming import jobs as sj
 
@@ -23,6 +24,13 @@ def _run(query) -> None:
         raise query.exception()
 
 
+def _line_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw lines laid out by object, so that a batch reads only what it was notified of."""
+    path = run_dir(spark, "line-store")
+    write_line_store(read_table(spark, data_dir, "log_lines"), path)
+    return read_line_store(spark, path)
+
+
 def live_daily_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily stats kept exact while request rows stream in."""
     out, ckpt = run_dir(spark, "live-stats"), run_dir(spark, "live-stats-checkpoint")
@@ -62,7 +70,7 @@ def object_downloads_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Download facts of each notified object, written as gzip NDJSON by lane and date."""
     out, ckpt = run_dir(spark, "object-downloads"), run_dir(spark, "object-downloads-checkpoint")
     stream = sj.read_stream(spark, f"{data_dir}/notifications.parquet", sj.NOTIFICATIONS_SCHEMA)
-    lines = read_table(spark, data_dir, "log_lines")
+    lines = _line_store(spark, data_dir)
     catalog = gem_name_catalog(read_table(spark, data_dir, "gem_names"))
     # The facts' columns do not depend on the data, and there may be none at all.
     empty = decode_download_lines(lines.limit(0)).accepted.withColumn(
@@ -71,17 +79,16 @@ def object_downloads_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("").alias(c) for c in ("lane", "year", "month", "day", "object")])
     facts.limit(0).write.json(f"{out}/facts")
     _run(sj.object_downloads_stream(spark, stream, lines, catalog, out, ckpt))
-    return spark.read.schema(facts.schema).json(f"{out}/facts")
+    return spark.read.schema(facts.schema).json(f"{out}/facts").where("request_path IS NOT NULL")
 
 
 def notified_object_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-object daily stats of every object announced by a storage notification."""
     out, ckpt = run_dir(spark, "notified-stats"), run_dir(spark, "notified-stats-checkpoint")
     stream = sj.read_stream(spark, f"{data_dir}/notifications.parquet", sj.NOTIFICATIONS_SCHEMA)
-    lines = read_table(spark, data_dir, "log_lines")
+    lines = _line_store(spark, data_dir)
     schema = ("source_file string, day string, field string, value string, total bigint, "
               "unique bigint, stats_key string")
     spark.createDataFrame([], schema).write.parquet(f"{out}/stats")
     _run(sj.notified_object_stats_stream(spark, stream, lines, out, ckpt))
-    return spark.read.schema(schema).parquet(f"{out}/stats").select(
-        "source_file", "stats_key", "day", "field", "value", "total", "unique")
+    return sj.stored_object_stats(spark, out)

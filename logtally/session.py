@@ -20,6 +20,7 @@ DEFAULT_CONF = {
 }
 
 _local_dir: str | None = None
+_local_key: str | None = None
 
 
 def build_session(master: str | None = None, app_name: str = "logtally",
@@ -62,7 +63,28 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def client_hash_key(spark: SparkSession) -> str:
+    """The secret key of the client hashes, from the setting ``spark.logtally.clientHashKey``.
+
+    Addresses are few enough to try them all, so hashes hide them only while the key is
+    secret.  Stored hashes can be merged only if they share a key.  Unset, a single
+    machine uses a random key for as long as the process lives; on a cluster it is an error.
+    """
+    key = spark.conf.get("spark.logtally.clientHashKey", None)
+    if not key:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.logtally.clientHashKey to a secret of your own")
+        global _local_key
+        _local_key = _local_key or uuid.uuid4().hex
+        key = _local_key
+    return key
+
+
+def table_path(data_dir: str, name: str) -> str:
+    """Where a folder of tables holds one of them."""
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str):
     """Read one of the Parquet tables stored as ``<data_dir>/<name>.parquet``."""
-    path = f"{data_dir.rstrip('/')}/{name}.parquet"
-    return spark.read.parquet(path)
+    return spark.read.parquet(table_path(data_dir, name))

@@ -6,13 +6,13 @@ overwrites exactly what its first attempt wrote:
 
 * per-object outputs are partitions keyed by the object, replaced on
   reprocessing (dynamic partition overwrite);
-* per-batch outputs are partitions keyed by the batch id.
+* per-batch outputs are partitions keyed by the batch id;
+* stored client partials are kept by day (see :mod:`logtally.streaming.day_table`).
 
 Exact distinct clients across objects cannot be kept by Spark's streaming
 aggregation (no ``count(DISTINCT)``, and a watermark would drop rows that are
 days late), so the streams store mergeable client partials (keyed hashes, not
-addresses) and re-merge only the days a batch touched, reading just those
-day partitions of the stored partials.
+addresses) and merge anew only the days that a batch touched.
 """
 
 from __future__ import annotations
@@ -23,17 +23,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logtally.functions.objectkeys import stats_key
 from logtally.operators.downloads import (MAX_BROADCAST_ROWS, catalog_fits_broadcast,
-                                         download_facts)
+                                         coordinate_errors, fact_coordinates, facts_of,
+                                         gem_coordinates)
 from logtally.operators.objects import route_object_events, with_output_keys
-from logtally.operators.stats import (DEFAULT_HASH_KEY, client_stats_partials, daily_stats,
+from logtally.operators.stats import (client_stats_partials, daily_stats, merge_client_partials,
                                       merge_stats)
 from logtally.sinks.writers import write_download_facts, write_object_stats
 from logtally.sources.events import storage_event_records
+from logtally.sources.line_store import lines_of
 from logtally.sources.lines import decode_download_lines, decode_stats_lines
+from logtally.streaming.day_table import DayTable, overwrite_partitions, values_of
+from logtally.streaming.stats_store import StatsStore
 
 LINES_SCHEMA = "source_file string, line binary"
-PARTIALS_SCHEMA = ("source_file string, day string, field string, value string, "
-                   "client_hash string, total bigint, input_file string, batch int")
 NOTIFICATIONS_SCHEMA = "message_id string, received_at timestamp, payload string"
 
 
@@ -46,20 +48,20 @@ def _overwrite(df: DataFrame, path: str, *partitions: str, per_object: bool = Fa
     of a batch.
     """
     out = df.repartition(*partitions) if per_object else df
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partitions).parquet(path))
+    overwrite_partitions(out, path, *partitions)
 
 
 def read_stream(spark: SparkSession, path: str, schema,
                 max_files_per_trigger: int = 1000) -> DataFrame:
     """A stream of the table ``path``, one Parquet file or a folder of part files.
 
-    Adds ``input_file``, the file that each row came from.
+    Adds ``input_file``, the file that each row came from, and ``modified``, its time.
     """
     # A file stream takes a folder or a pattern; this pattern matches the path alone.
     pattern = f"{path[:-1]}[{path[-1]}]"
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(pattern).select("*", F.col("_metadata.file_path").alias("input_file")))
+            .parquet(pattern).select("*", F.col("_metadata.file_path").alias("input_file"),
+                                     F.col("_metadata.file_modification_time").alias("modified")))
 
 
 def _start(stream: DataFrame, fn, checkpoint: str, name: str,
@@ -70,16 +72,15 @@ def _start(stream: DataFrame, fn, checkpoint: str, name: str,
     return writer.start()
 
 
-def _merge_days(days: DataFrame, partials: DataFrame, merged_path: str) -> None:
-    """Merge the partials of the given days anew.
+def _write_merged(stats: DataFrame, days: list[str], path: str) -> None:
+    """Replace the merged stats of some days.
 
     A day that has none left is written with one row without a field, which readers
     leave out, so that its former stats do not stay.
     """
-    days = days.select(F.col("day").cast("string")).distinct()
-    touched = partials.withColumn("day", F.col("day").cast("string")).join(
-        days, "day", "left_semi")
-    _overwrite(days.join(merge_stats(touched), "day", "left"), merged_path, "day")
+    if days:
+        listed = stats.sparkSession.createDataFrame([(d,) for d in days], "day string")
+        _overwrite(listed.join(stats, "day", "left").hint("rebalance", "day"), path, "day")
 
 
 def merged_stats(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -88,34 +89,29 @@ def merged_stats(spark: SparkSession, out_dir: str) -> DataFrame:
         F.col("day").cast("string"), "field", "value", "total", "unique")
 
 
-def _stored_partials(spark: SparkSession, df: DataFrame, batch_id: int, out_dir: str,
-                     hash_key: str) -> tuple[DataFrame, DataFrame]:
+def _apply_lines(df: DataFrame, batch_id: int, out_dir: str, hash_key: str | None
+                 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Decode a batch of lines and store its client partials and rejected lines.
 
-    An object can arrive in several files, in one batch or in many.  ``inputs`` lists
-    each object's files with the batch that read them; a file that is read again, or an
-    object delivered whole again, counts as of its latest batch.  Returns the partials
-    that count, over all batches, and the inputs of this one.
+    An object can arrive in several files, in one batch or in many, and can be delivered
+    again (see :class:`~logtally.streaming.stats_store.StatsStore`).  Returns the partials
+    that count on the days that changed, the batch's objects and those days.
     """
-    if "input_file" not in df.columns:
-        df = df.withColumn("input_file", F.col("source_file"))
+    given = {"input_file": F.col("source_file"), "modified": F.lit(None).cast("timestamp")}
+    df = df.withColumns({c: v for c, v in given.items() if c not in df.columns})
     # The decoder groups by object; here each of the object's files is on its own.
     lines = df.select(F.concat_ws("\0", "source_file", "input_file").alias("source_file"), "line")
     names = F.split("source_file", "\0")
-    named = {"source_file": F.get(names, F.lit(0)), "input_file": F.get(names, F.lit(1)),
-             "batch": F.lit(batch_id)}
+    named = {"source_file": F.get(names, F.lit(0)), "input_file": F.get(names, F.lit(1))}
     decoded = decode_stats_lines(lines)
-    _overwrite(decoded.rejected.withColumns(named), f"{out_dir}/quarantine", "batch")
-    _overwrite(client_stats_partials(decoded.accepted, hash_key).withColumns(named),
-               f"{out_dir}/partials", "batch")
-    _overwrite(df.select("source_file", "input_file").distinct()
-               .withColumn("batch", F.lit(batch_id)), f"{out_dir}/inputs", "batch")
-    key = ["source_file", "input_file"]
-    inputs = spark.read.parquet(f"{out_dir}/inputs")
-    latest = inputs.groupBy(*key).agg(F.max("batch").alias("batch"))
-    partials = spark.read.schema(PARTIALS_SCHEMA).parquet(f"{out_dir}/partials")
-    return partials.join(latest, [*key, "batch"], "left_semi"), inputs.where(
-        F.col("batch") == batch_id)
+    _overwrite(decoded.rejected.withColumns({**named, "batch": F.lit(batch_id)}),
+               f"{out_dir}/quarantine", "batch")
+    partials = client_stats_partials(decoded.accepted, hash_key).withColumns(named).persist()
+    inputs = df.groupBy("source_file", "input_file").agg(F.max("modified").alias("modified"))
+    store = StatsStore(df.sparkSession, out_dir)
+    days = store.apply(partials, inputs, batch_id)
+    partials.unpersist()
+    return store.partials.read(days), inputs, days
 
 
 def _object_stats(partials: DataFrame, inputs: DataFrame) -> DataFrame:
@@ -130,18 +126,18 @@ def _object_stats(partials: DataFrame, inputs: DataFrame) -> DataFrame:
 
 
 def object_stats_stream(spark: SparkSession, lines: DataFrame, out_dir: str, checkpoint: str,
-                        hash_key: str = DEFAULT_HASH_KEY,
+                        hash_key: str | None = None,
                         available_now: bool = True) -> StreamingQuery:
     """Each object's own daily stats, stored per object and as a document at its stats key.
 
     Outputs under ``out_dir``: ``stats`` (by object; see :func:`stored_object_stats`),
-    ``documents`` (bare JSON per stats key), ``partials``, ``inputs`` and ``quarantine``
-    (rejected lines), the last three by batch.
+    ``documents`` (bare JSON per stats key), ``partials`` and ``objects`` (what counts, by
+    day) and ``quarantine`` (rejected lines, by batch).
     """
     def batch(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
-        per_file = _object_stats(*_stored_partials(spark, df, batch_id, out_dir, hash_key))
-        per_file = per_file.persist()
+        partials, inputs, _ = _apply_lines(df, batch_id, out_dir, hash_key)
+        per_file = _object_stats(partials, inputs).persist()
         _overwrite(per_file, f"{out_dir}/stats", "source_file", per_object=True)
         write_object_stats(per_file, f"{out_dir}/documents")
         per_file.unpersist()
@@ -158,50 +154,52 @@ def stored_object_stats(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def stream_merged_daily_stats(spark: SparkSession, lines: DataFrame, out_dir: str,
-                              checkpoint: str, hash_key: str = DEFAULT_HASH_KEY,
+                              checkpoint: str, hash_key: str | None = None,
                               available_now: bool = True) -> StreamingQuery:
     """Per-object partials and documents, and exact merged daily stats over all objects.
 
     Outputs under ``out_dir``: ``merged`` (by day, see :func:`merged_stats`; a batch
-    rewrites the days that its objects have or had), ``documents``, and by batch
-    ``partials``, ``inputs`` and ``quarantine``.
+    rewrites the days that its objects have or had), ``documents``, ``partials``,
+    ``objects`` and ``quarantine``, as in :func:`object_stats_stream`.
     """
     def batch(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
-        partials, inputs = _stored_partials(spark, df, batch_id, out_dir, hash_key)
+        partials, inputs, days = _apply_lines(df, batch_id, out_dir, hash_key)
         write_object_stats(_object_stats(partials, inputs), f"{out_dir}/documents")
-        ever = spark.read.schema(PARTIALS_SCHEMA).parquet(f"{out_dir}/partials")
-        days = ever.join(inputs.select("source_file").distinct(), "source_file", "left_semi")
-        _merge_days(days, partials, f"{out_dir}/merged")
+        _write_merged(merge_stats(partials), days, f"{out_dir}/merged")
         df.unpersist()
 
     return _start(lines, batch, checkpoint, "merged_daily_stats", available_now)
 
 
 def live_daily_stats_stream(spark: SparkSession, requests: DataFrame, out_dir: str,
-                            checkpoint: str, hash_key: str = DEFAULT_HASH_KEY,
+                            checkpoint: str, hash_key: str | None = None,
                             available_now: bool = True) -> StreamingQuery:
     """A daily stats table kept exact as request rows stream in, late rows included.
 
-    Each batch stores its client partials under its batch id and re-merges the
-    days it touched; outputs under ``out_dir``: ``partials``, ``merged`` and
-    ``quarantine`` (commands with an invalid address or short timestamp).
+    Each batch adds its commands per client to those of the days it touches; outputs
+    under ``out_dir``: ``clients`` and ``merged`` (both by day) and ``quarantine``
+    (commands with an invalid address or short timestamp).
     """
     from logtally.operators.stats import quarantined, stat_commands
 
+    clients = DayTable(spark, f"{out_dir}/clients",
+                       "field string, value string, client_hash string, total long")
+    key = ["day", "field", "value"]
+
     def batch(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
         bad = quarantined(stat_commands(df, extra_cols=("source_file",), agent_fields=[]))
         _overwrite(bad.select("source_file", "timestamp", "client_ip", "error")
                    .withColumn("batch", F.lit(batch_id)), f"{out_dir}/quarantine", "batch")
-        partials = (client_stats_partials(df, hash_key)
-                    .groupBy("day", "field", "value", "client_hash")
-                    .agg(F.sum("total").alias("total"))
-                    .withColumn("batch", F.lit(batch_id)))
-        partials.persist()
-        _overwrite(partials, f"{out_dir}/partials", "day", "batch")
-        _merge_days(partials, spark.read.parquet(f"{out_dir}/partials"), f"{out_dir}/merged")
-        partials.unpersist()
+        added = client_stats_partials(df, hash_key).drop("source_file").persist()
+        days = values_of(added, "day")
+        if days:
+            both = clients.read(days, before=batch_id).unionByName(added)
+            clients.replace(both.groupBy(*key, "client_hash").agg(F.sum("total").alias("total")),
+                            days, batch_id)
+            _write_merged(merge_client_partials(clients.read(days), key), days, f"{out_dir}/merged")
+        added.unpersist()
         df.unpersist()
 
     return _start(requests, batch, checkpoint, "live_daily_stats", available_now)
@@ -225,6 +223,18 @@ def event_routing_stream(spark: SparkSession, notifications: DataFrame, out_dir:
     return _start(notifications, batch, checkpoint, "event_routing", available_now)
 
 
+def _announced(notifications: DataFrame, batch_id: int, out_dir: str, allow_backfill: bool
+               ) -> DataFrame:
+    """The objects that a batch of notifications announces, with lane and output keys.
+
+    Faulty records are stored by batch.
+    """
+    routed = route_object_events(storage_event_records(notifications), allow_backfill).persist()
+    _overwrite(routed.filter(F.col("lane") == "error").withColumn("batch", F.lit(batch_id)),
+               f"{out_dir}/routing_errors", "batch")
+    return with_output_keys(routed).withColumnRenamed("key", "source_file")
+
+
 def object_downloads_stream(spark: SparkSession, notifications: DataFrame, lines: DataFrame,
                             catalog: DataFrame, out_dir: str, checkpoint: str,
                             allow_backfill: bool = True,
@@ -232,26 +242,33 @@ def object_downloads_stream(spark: SparkSession, notifications: DataFrame, lines
                             available_now: bool = True) -> StreamingQuery:
     """Download facts of every new or restored object, as gzip NDJSON under lane and date.
 
-    ``lines`` is the archive's ``(source_file, line)`` table; each batch reads
-    only the lines of the objects it was notified about.  Outputs under
-    ``out_dir``: ``facts`` (one partition per object, replaced on redelivery)
-    and ``quarantine`` (undecodable lines).
+    ``lines`` is the archive's ``(source_file, line)`` table; from a line store (see
+    :mod:`logtally.sources.line_store`) each batch reads only the objects that it was
+    notified about.  Outputs under ``out_dir``: ``facts`` (one partition per object,
+    replaced on redelivery; an object without downloads is one row of nulls), and by batch
+    ``quarantine`` (undecodable lines), ``failed`` (downloads whose coordinates are errors)
+    and ``routing_errors`` (records in the ``error`` lane).
     """
     # The catalog is one dimension for the whole stream: size it once.
     broadcast = catalog_fits_broadcast(catalog, max_broadcast_rows)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        routed = route_object_events(storage_event_records(df), allow_backfill)
-        keys = with_output_keys(routed).select(
-            F.col("key").alias("source_file"), "lane", "download_key").distinct()
-        objects = lines.join(keys.select("source_file"), "source_file", "left_semi")
-        decoded = decode_download_lines(objects)
-        _overwrite(decoded.rejected.withColumn("batch", F.lit(batch_id)),
-                   f"{out_dir}/quarantine", "batch")
+        number = F.lit(batch_id)
+        keys = _announced(df, batch_id, out_dir, allow_backfill).select(
+            "source_file", "lane", "download_key").distinct().persist()
+        decoded = decode_download_lines(lines_of(lines, keys))
+        decoded.all_lines = decoded.all_lines.persist()
+        _overwrite(decoded.rejected.withColumn("batch", number), f"{out_dir}/quarantine", "batch")
         rows = decoded.accepted.withColumn("response_status",
                                            F.col("response_status").cast("string"))
-        facts = download_facts(rows, catalog, max_broadcast_rows, broadcast=broadcast)
-        write_download_facts(facts.join(keys, "source_file"), f"{out_dir}/facts")
+        downloads = fact_coordinates(rows, catalog, max_broadcast_rows, ("source_file",), broadcast)
+        _overwrite(coordinate_errors(downloads).select(
+            "source_file", "timestamp", "full_name", "status", "gem", "version", "platform", "reason")
+            .withColumn("batch", number), f"{out_dir}/failed", "batch")
+        facts = facts_of(gem_coordinates(downloads), ("source_file",))
+        write_download_facts(keys.join(facts, "source_file", "left"), f"{out_dir}/facts")
+        decoded.all_lines.unpersist()
+        keys.unpersist()
 
     return _start(notifications, batch, checkpoint, "object_downloads", available_now)
 
@@ -265,23 +282,20 @@ def notified_object_stats_stream(spark: SparkSession, notifications: DataFrame,
     Notifications are routed (:func:`route_object_events`); every object in
     the ``incremental`` lane (and ``backfill`` when allowed) has its lines read
     from ``lines`` and its stats stored per object, replacing earlier output
-    for that object.  Outputs under ``out_dir``: ``stats``, ``documents``,
-    ``quarantine`` (undecodable lines) and ``routing_errors`` (records in the
-    ``error`` lane, by batch).
+    for that object; from a line store only the announced objects are read.  Outputs under
+    ``out_dir``: ``stats`` (see :func:`stored_object_stats`), ``documents``, and by batch
+    ``quarantine`` (undecodable lines) and ``routing_errors`` (records in the ``error`` lane).
     """
     def batch(df: DataFrame, batch_id: int) -> None:
-        routed = route_object_events(storage_event_records(df), allow_backfill).persist()
-        _overwrite(routed.filter(F.col("lane") == "error").withColumn("batch", F.lit(batch_id)),
-                   f"{out_dir}/routing_errors", "batch")
-        keys = with_output_keys(routed).select(F.col("key").alias("source_file")).distinct()
-        objects = lines.join(keys, "source_file", "left_semi")
-        decoded = decode_stats_lines(objects)
-        _overwrite(decoded.rejected, f"{out_dir}/quarantine", "source_file", per_object=True)
-        per_file = daily_stats(decoded.accepted, per_file=True).withColumn(
-            "stats_key", stats_key(F.col("source_file"))).persist()
+        keys = _announced(df, batch_id, out_dir, allow_backfill).select("source_file").distinct().persist()
+        decoded = decode_stats_lines(lines_of(lines, keys))
+        _overwrite(decoded.rejected.withColumn("batch", F.lit(batch_id)), f"{out_dir}/quarantine", "batch")
+        # An object without commands gets one row without a field, in place of older stats.
+        per_file = keys.join(daily_stats(decoded.accepted, per_file=True), "source_file", "left") \
+            .withColumn("stats_key", stats_key(F.col("source_file"))).persist()
         _overwrite(per_file, f"{out_dir}/stats", "source_file", per_object=True)
         write_object_stats(per_file, f"{out_dir}/documents")
         per_file.unpersist()
-        routed.unpersist()
+        keys.unpersist()
 
     return _start(notifications, batch, checkpoint, "notified_object_stats", available_now)

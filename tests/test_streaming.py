@@ -66,7 +66,10 @@ def test_live_stream_equals_batch(spark, scratch):
     assert q.exception() is None
     merged = spark.read.parquet(f"{out}/merged").withColumn("day", F.col("day").cast("string"))
     assert _stats_set(merged) == _stats_set(st.daily_stats(requests))
-    assert spark.read.parquet(f"{out}/partials").select("batch").distinct().count() == 3
+    # Three batches touched the days; each day is kept in two versions at most.
+    versions = spark.read.parquet(f"{out}/clients").groupBy("day").agg(
+        F.count_distinct("version").alias("n"), F.max("written_by").alias("last"))
+    assert versions.agg(F.max("n"), F.max("last")).first() == (2, 2)
 
 
 def test_routing_stream_equals_batch(spark, scratch):
@@ -121,7 +124,7 @@ def test_notified_object_stats(spark, scratch):
     q = sj.notified_object_stats_stream(spark, stream, lines, out, ckpt)
     q.awaitTermination()
     assert q.exception() is None
-    got = spark.read.parquet(f"{out}/stats")
+    got = sj.stored_object_stats(spark, out)
     objects = {r[0] for r in got.select("source_file").distinct().collect()}
     want = st.daily_stats(decode_stats_lines(
         lines.filter(F.col("source_file").isin(list(objects)))).accepted, per_file=True)
