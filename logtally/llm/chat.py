@@ -44,11 +44,26 @@ def text_part(text: Column) -> Column:
                             F.lit(None).cast("double").alias("size")))
 
 
-def _written(part: Column) -> Column:
-    out = escaped(F.coalesce(part["text"], F.lit("")))
-    for kind, placeholder in PLACEHOLDERS.items():
-        out = F.when(part["kind"] == kind, F.lit(placeholder)).otherwise(out)
-    return out
+def _written(content: Column) -> Column:
+    """The parts' texts and placeholders in order.
+
+    Texts next to each other are escaped together, so no control string can arise where
+    they meet.
+    """
+    def marked(part: Column) -> Column:
+        out = F.coalesce(part["text"], F.lit(""))
+        for kind, placeholder in PLACEHOLDERS.items():
+            out = F.when(part["kind"] == kind, F.lit(placeholder)).otherwise(out)
+        return F.struct(F.coalesce(part["kind"].isin(*PLACEHOLDERS), F.lit(False)).alias("attached"),
+                        out.alias("text"))
+
+    none = F.struct(F.lit("").alias("done"), F.lit("").alias("open"))
+    return F.aggregate(F.transform(content, marked), none, lambda had, part: F.when(
+        part["attached"], F.struct(
+            F.concat(had["done"], escaped(had["open"]), part["text"]).alias("done"),
+            F.lit("").alias("open"))).otherwise(
+        F.struct(had["done"].alias("done"), F.concat(had["open"], part["text"]).alias("open"))),
+        lambda had: F.concat(had["done"], escaped(had["open"])))
 
 
 def _tokens(part: Column) -> Column:
@@ -79,7 +94,7 @@ def formatted(turns: DataFrame) -> DataFrame:
     segments = F.flatten(F.transform("said", lambda t: F.array(
         F.struct(F.concat(F.lit(TURN), escaped(t["role"]), F.lit(TEXT)).alias("text"),
                  F.lit(False).alias("loss")),
-        F.struct(F.array_join(F.transform(t["content"], _written), "").alias("text"),
+        F.struct(_written(t["content"]).alias("text"),
                  t["role"].isin(*TRAINED_ROLES).alias("loss")),
         F.struct(F.lit(END).alias("text"), F.lit(False).alias("loss")))))
     parts = F.filter(F.flatten(F.transform("said", lambda t: t["content"])),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.llm.tables import read
+from logtally.llm.tables import free_name, read
 
 WINDOW = 10
 #: Up to so many distinct benchmark windows are sent to every task as a set of hashes.
@@ -120,6 +120,11 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents that hold no benchmark window, with all their columns."""
-    found = contamination(docs, read(spark, data_dir, "benchmark"))
-    return docs.join(found.where("contaminated").select("doc_id").distinct(), "doc_id", "left_anti")
+    """The documents that hold no benchmark window, with all their columns.
+
+    Documents without an id are told apart by their text.
+    """
+    named = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
+    found = contamination(docs.select(named.alias("doc_id"), "text"), read(spark, data_dir, "benchmark"))
+    hit = found.where("contaminated").select(F.col("doc_id").alias(free_name(docs, "hit_id"))).distinct()
+    return docs.join(hit, named == hit[hit.columns[0]], "left_anti")

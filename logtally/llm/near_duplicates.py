@@ -359,6 +359,14 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate group, with all its columns."""
+    """Keep one document of each near-duplicate group, with all its columns.
+
+    Of rows that share their id and text one is kept; documents without an id all stay.
+    """
     dropped = near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    left = docs.join(dropped, "doc_id", "left_anti")
+    again = docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if again.isEmpty():
+        return left
+    return left.join(again, "doc_id", "left_anti").unionByName(
+        left.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))

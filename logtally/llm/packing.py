@@ -3,9 +3,9 @@
 Only the number of pieces of each length matters for packing, and there are at most
 as many lengths as tokens in a sequence.  So the plan is made on those counts: for
 the longest piece, one, two or three other lengths that fill its sequence exactly
-are looked up by their sum and used as often as all of them last; what is left over
-goes where it fits best.  Pieces are numbered within their length and take their
-places from the plan, whatever the size of the corpus.
+are looked up in an index of sums and used as often as all of them last; where there are
+none, the longest that fit are taken.  Pieces are numbered within their length and take
+their places from the plan, whatever the size of the corpus.
 """
 
 from __future__ import annotations
@@ -27,32 +27,50 @@ SEQUENCE_TOKENS = 1024
 PARTS = 64
 
 
-def _pair(counts: np.ndarray, total: int) -> tuple[int, ...]:
-    """The two lengths with this sum that last longest, or none."""
-    if total < 2:
+class SumIndex:
+    """Available lengths by the sum of one, two or three of them.
+
+    For each sum the index holds where to look next: lengths run out but never return, so
+    a combination that failed once needs no second look.  Of all combinations the one with
+    the longest pieces is taken, which leaves short pieces for the gaps that only they fill.
+    """
+
+    def __init__(self, counts: np.ndarray):
+        self.counts = counts
+        self.pair_from = list(range(len(counts)))
+        self.first_from = list(range(len(counts)))
+
+    def _pair(self, total: int, used: int = 0) -> tuple[int, ...]:
+        """Two lengths with this sum, or none; one piece of length ``used`` is taken already."""
+        long, counts = min(self.pair_from[total], total - 1), self.counts
+        while 2 * long >= total:
+            short = total - long
+            if counts[long] and counts[short] and (long != short or counts[long] > 1):
+                break
+            long -= 1
+        self.pair_from[total] = long
+        while 2 * long >= total:
+            short = total - long
+            if all(counts[n] >= (long, short, used).count(n) for n in (long, short)):
+                return long, short
+            long -= 1
+        return ()
+
+    def exact(self, gap: int, most: int) -> tuple[int, ...]:
+        """One to ``most`` (three at most) available lengths that add up to ``gap``, or none."""
+        counts = self.counts
+        for first in range(self.first_from[gap], 0, -1):
+            rest = gap - first
+            if counts[first] and 3 * first >= gap:
+                if not rest:
+                    return (first,)
+                if most > 1 and rest <= first and counts[rest] > (rest == first):
+                    return first, rest
+                pair = self._pair(rest, first) if most > 2 else ()
+                if pair:
+                    return (first, *pair)
+            self.first_from[gap] = first - 1
         return ()
-    small = np.arange(1, total // 2 + 1)
-    times = np.minimum(counts[small], counts[total - small])
-    if total % 2 == 0:
-        times[-1] = counts[total // 2] // 2
-    best = int(times.argmax())
-    return (total - best - 1, best + 1) if times[best] > 0 else ()
-
-
-def _exact(counts: np.ndarray, gap: int) -> tuple[int, ...]:
-    """One, two or three available lengths that add up to ``gap``, or none."""
-    if counts[gap]:
-        return (gap,)
-    found = _pair(counts, gap)
-    if found:
-        return found
-    for first in np.flatnonzero(counts[:max(gap - 1, 0)])[::-1].tolist():
-        counts[first] -= 1
-        rest = _pair(counts, gap - first)
-        counts[first] += 1
-        if rest:
-            return (first, *rest)
-    return ()
 
 
 def _best_fit(counts: np.ndarray, gap: int) -> tuple[int, ...]:
@@ -70,32 +88,40 @@ def _best_fit(counts: np.ndarray, gap: int) -> tuple[int, ...]:
     return tuple(taken)
 
 
-def packing_plan(lengths: dict[int, int], capacity: int) -> list[tuple[tuple[int, ...], int]]:
-    """Lengths that share a sequence, and how many such sequences to fill.
-
-    ``lengths`` says how many pieces there are of each length from 1 to ``capacity``.
-    """
+def _plan(lengths: dict[int, int], capacity: int, most: int) -> list[tuple[tuple[int, ...], int]]:
+    """Fill the longest pieces' sequences exactly with up to ``most`` others, else as well as possible."""
     counts = np.zeros(capacity + 1, np.int64)
     for length, count in lengths.items():
         counts[length] = count
     plan = [((capacity,), int(counts[capacity]))] if counts[capacity] else []
     counts[capacity] = 0
-    for fill in (_exact, _best_fit):
-        for length in range(capacity - 1, 0, -1):
-            while counts[length]:
-                counts[length] -= 1
-                others = fill(counts, capacity - length)
-                counts[length] += 1
-                if fill is _exact and not others:
-                    break
-                sequence = (length, *others)
-                times = min(int(counts[n]) // k for n, k in Counter(sequence).items())
-                for n in sequence:
-                    counts[n] -= times
-                plan.append((sequence, times))
+    index = SumIndex(counts)
+    for length in range(capacity - 1, 0, -1):
+        while counts[length]:
+            counts[length] -= 1
+            gap = capacity - length
+            others = index.exact(gap, most) or _best_fit(counts, gap)
+            counts[length] += 1
+            sequence = (length, *others)
+            times = min(int(counts[n]) // k for n, k in Counter(sequence).items())
+            for n in sequence:
+                counts[n] -= times
+            plan.append((sequence, times))
     return plan
 
 
+def packing_plan(lengths: dict[int, int], capacity: int) -> list[tuple[tuple[int, ...], int]]:
+    """Lengths that share a sequence, and how many such sequences to fill.
+
+    ``lengths`` says how many pieces there are of each length from 1 to ``capacity``.
+    Larger exact combinations fill more sequences to the last token, but can use up short
+    pieces that the end needs.  So plans with one, two and three other pieces are compared;
+    the first equals plain best-fit decreasing, which is thus never better.
+    """
+    return min((_plan(lengths, capacity, most) for most in (3, 2, 1)),
+               key=lambda plan: sum(times for _, times in plan))
+
+
 def packed(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` of 1 to ``capacity``.
 

@@ -124,18 +124,18 @@ def with_secrets(docs: DataFrame, name: str, rules: tuple[Rule, ...] = RULES) ->
     missing or empty text has none.  Rows with the same ``doc_id``, or none, share
     their candidates and are searched one by one.
     """
-    chosen = candidates(docs, rules).select(F.col("doc_id").alias("__id"),
-                                            F.col("kinds").alias("__kinds"))
-    met = docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["__id"]), "left")
+    found_id, kinds = free_name(docs, "found_id"), free_name(docs, "kinds")
+    chosen = candidates(docs, rules).toDF(found_id, kinds)
+    met = docs.join(chosen, docs["doc_id"].eqNullSafe(chosen[found_id]), "left")
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     found = []
     for place, rule in enumerate(rules):
         spans = _spans(text, rule, place)
         if all(trigram_query(rule.pattern)):
-            spans = F.when(F.array_contains("__kinds", rule.kind), spans)
+            spans = F.when(F.array_contains(kinds, rule.kind), spans)
         found.append(F.coalesce(spans, F.array().cast(
             "array<struct<start: int, place: int, end: int, kind: string>>")))
-    return met.withColumn(name, F.array_sort(F.concat(*found))).drop("__id", "__kinds")
+    return met.withColumn(name, F.array_sort(F.concat(*found))).drop(found_id, kinds)
 
 
 def _listed(spans: Column) -> Column:

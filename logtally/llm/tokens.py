@@ -9,18 +9,29 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import zlib
 from functools import cache
 
 import numpy as np
 
 END_ID = 2
-MOST_KEPT = 700_000
+#: Words whose ids are kept, in each of two generations; about 200 bytes each.
+MOST_KEPT = 200_000
 _TOGETHER = 50
 #: Characters with Unicode's White_Space property.
 _SPACE = "".join(map(chr, [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
                            0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
 _UNIT = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+_MARKS = ".,;:!?"
+#: Most words: Latin letters, and perhaps a mark after them.
+_LETTERS = re.compile(f"([A-Za-zÀ-ÖØ-öø-ɏ]+)([{_MARKS}]?)")
+# A byte-level vocabulary shows each byte as one character.  Bytes that have no visible
+# Latin-1 character are shown by those from 256 on, in order.
+_HIDDEN = [b for b in range(256) if not (0x21 <= b <= 0x7E or 0xA1 <= b <= 0xAC or b >= 0xAE)]
+_SHOWN = {b: 256 + n for n, b in enumerate(_HIDDEN)}
+_RARE_SPACE = [c for c in _SPACE if c not in " \n"]
+_SPACE_RUNS = ["  ", " \n", "\n ", "\n\n"]
 
 
 def tokenizer_file(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
@@ -36,23 +47,38 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._model = self._tokenizer.model
+        self._marks = {mark: self._model.token_to_id(mark) for mark in _MARKS}
         vocabulary = self._tokenizer.get_vocab()
         self._bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for token, number in vocabulary.items():
             self._bytes[number] = len(token)
         self._kept: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, "<u4") for e in
                 self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _word(self, letters: str, mark: str) -> bytes:
+        """Ids of a space, letters and perhaps a mark, which the tokenizer never joins."""
+        tokens = self._model.tokenize("Ġ" + (letters if letters.isascii() else
+                                             letters.encode().decode("latin-1").translate(_SHOWN)))
+        ids = [t.id for t in tokens]
+        if mark:
+            ids.append(self._marks[mark])
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     def _learn(self, keys: list[str]) -> None:
         """Keep the ids of new words.  A key without white space stands for a word after
         one space, a key that ends in a space for a word at the start of a text."""
         joined, alone = [], []
         for key in keys:
-            if key[-1] in _SPACE:
+            plain = _LETTERS.fullmatch(key)
+            if plain:
+                self._kept[key] = self._word(plain[1], plain[2])
+            elif key[-1] in _SPACE:
                 alone.append(key)
             else:
                 joined.append(key)
@@ -69,27 +95,48 @@ class TextEncoder:
 
     @staticmethod
     def _keys(text: str) -> list[str]:
-        keys = text.replace("\n", " \n").split(" ")
-        words = text.split()
-        if not len(keys) == len(words) == len(text) - sum(map(len, words)) + 1:
+        if (text[0] in _SPACE or text[-1] in _SPACE or any(r in text for r in _SPACE_RUNS)
+                or any(c in text for c in _RARE_SPACE)):
             # Not all words are parted by one space or line end.
             units = _UNIT.findall(text)
             keys = [u[1:] if u[0] == " " and u[1:2] not in _SPACE else u for u in units]
             if text[0] in _SPACE:
                 return keys
+        else:
+            keys = text.replace("\n", " \n").split(" ")
         keys[0] += " "
         return keys
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit numbers; none for a missing one."""
-        keys = [self._keys(t) if t else [] for t in texts]
-        needed = set().union(*keys)
-        new = needed - self._kept.keys()
-        if len(self._kept) + len(new) > MOST_KEPT:
-            self._kept, new = {}, needed
+    def _recall(self, keys: set[str]) -> None:
+        """Have the ids of all these words at hand; words not seen for long are forgotten."""
+        if len(self._kept) + len(keys) > MOST_KEPT:
+            self._older, self._kept = self._kept, {}
+        new = []
+        for key in keys:
+            ids = self._older.get(key)
+            if ids is None:
+                new.append(key)
+            else:
+                self._kept[key] = ids
         if new:
-            self._learn(list(new))
-        return [b"".join(map(self._kept.__getitem__, k)) for k in keys]
+            self._learn(new)
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit numbers; none for a missing one.
+
+        A special token's name in a text stands for that token, as in the tokenizer's own
+        ``encode``.
+        """
+        special = [bool(t) and any(name in t for name in self._special) for t in texts]
+        keys = [self._keys(t) if t and not s else [] for t, s in zip(texts, special)]
+        found = [list(map(self._kept.get, k)) for k in keys]
+        missing = {key for k, ids in zip(keys, found) if None in ids
+                   for key, i in zip(k, ids) if i is None}
+        if missing:
+            self._recall(missing)
+        return [self._ids([t])[0].tobytes() if s else b"".join(
+            [self._kept[key] if i is None else i for key, i in zip(k, ids)] if None in ids else ids)
+            for t, s, k, ids in zip(texts, special, keys, found)]
 
 
 @cache
