@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logtally.operators import stats as st
 from logtally.plans import sql_fragments as sql
-from logtally.session import read_table, run_dir
+from logtally.session import dataset_dir, read_table, run_dir
+from logtally.streaming.stats_store import StatsStore
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,8 +47,10 @@ def daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily stats at hourly grain."""
-    return st.daily_stats(_requests(spark, data_dir), grain="hour")
+    """The daily stats at hourly grain; commands that cannot be counted are stored apart."""
+    requests = _requests(spark, data_dir)
+    write_quarantine(spark, requests, "hourly-stats", "hour")
+    return st.daily_stats(requests, grain="hour")
 
 
 def daily_stats_gemstash(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,8 +68,13 @@ def daily_stats_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stats_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily stats with totals and distinct clients scoped to each log object."""
-    return st.daily_stats(_requests(spark, data_dir), per_file=True)
+    """Daily stats with totals and distinct clients scoped to each log object.
+
+    Commands that cannot be counted are stored apart.
+    """
+    requests = _requests(spark, data_dir)
+    write_quarantine(spark, requests, "stats-per-file")
+    return st.daily_stats(requests, per_file=True)
 
 
 def stats_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,24 +82,31 @@ def stats_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.stats_report(st.daily_stats(_requests(spark, data_dir)))
 
 
+def _store_partials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put the partials of all objects into the data set's store, and read them back.
+
+    The store has one place for each data set; objects that it has already are replaced.
+    """
+    store = StatsStore(spark, dataset_dir(spark, "client-partials", data_dir))
+    requests = _requests(spark, data_dir)
+    objects = requests.select("source_file", F.lit("").alias("input_file"),
+                              F.lit(None).cast("timestamp").alias("modified")).distinct()
+    partials = st.client_stats_partials(requests).withColumn("input_file", F.lit("")).persist()
+    store.apply(partials, objects, store.objects.next_batch())
+    partials.unpersist()
+    return store.partials.read().join(objects, "source_file", "left_semi")
+
+
 def client_stats_partials(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-object client partials, stored per object (replaced on reprocessing) and read back."""
-    path = run_dir(spark, "client-stats-partials")
-    partials = st.client_stats_partials(_requests(spark, data_dir))
-    # One writer per object, so each object's folder holds one file.
-    (partials.repartition("source_file").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("source_file").parquet(path))
-    return spark.read.parquet(path).select("source_file", "day", "field", "value",
-                                           "client_hash", "total")
+    """Per-object client partials, stored by day (replaced on reprocessing) and read back."""
+    return _store_partials(spark, data_dir).select("source_file", "day", "field", "value",
+                                                   "client_hash", "total")
 
 
 def merged_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact daily stats merged from stored per-object partials; the merge is written too."""
-    partials_path = run_dir(spark, "partials")
-    (st.client_stats_partials(_requests(spark, data_dir)).repartition("source_file").write
-     .partitionBy("source_file").parquet(partials_path))
     merged_path = run_dir(spark, "merged-daily-stats")
-    st.merge_stats(spark.read.parquet(partials_path)).write.parquet(merged_path)
+    st.merge_stats(_store_partials(spark, data_dir)).write.parquet(merged_path)
     return spark.read.parquet(merged_path)
 
 
@@ -114,8 +130,6 @@ def platform_label_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.platform_label_daily(_requests(spark, data_dir))
 
 
-
-
 # Cross-checks in DuckDB SQL over the same tables, used by the tests.
 DAILY_STATS_SQL = sql.stats_sql()
 HOURLY_STATS_SQL = sql.stats_sql(13, "hour")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -63,6 +64,11 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def dataset_dir(spark: SparkSession, name: str, data_dir: str) -> str:
+    """The folder under the shared folder where all runs on one data set keep their state."""
+    return f"{shared_dir(spark)}/{name}-{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def client_hash_key(spark: SparkSession) -> str:
     """The secret key of the client hashes, from the setting ``spark.logtally.clientHashKey``.
 

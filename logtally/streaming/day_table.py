@@ -63,6 +63,10 @@ class DayTable:
         return (stored.where(self._chosen(versions)).where("NOT coalesce(_empty, false)")
                 .drop("version", "written_by", "_empty"))
 
+    def next_batch(self) -> int:
+        """A number above those of all batches so far, for runs that are not numbered."""
+        return (self._stored().agg(F.max("written_by")).first()[0] or 0) + 1
+
     def replace(self, rows: DataFrame, days: list[str], batch: int) -> None:
         """Make ``rows`` the content of ``days``; a day without rows becomes empty."""
         newest = self._newest(self._stored(), days, batch)

@@ -27,7 +27,7 @@ from logtally.operators.downloads import (MAX_BROADCAST_ROWS, catalog_fits_broad
                                          gem_coordinates)
 from logtally.operators.objects import route_object_events, with_output_keys
 from logtally.operators.stats import (client_stats_partials, daily_stats, merge_client_partials,
-                                      merge_stats)
+                                      merge_stats, quarantined, stat_commands)
 from logtally.sinks.writers import write_download_facts, write_object_stats
 from logtally.sources.events import storage_event_records
 from logtally.sources.line_store import lines_of
@@ -89,6 +89,12 @@ def merged_stats(spark: SparkSession, out_dir: str) -> DataFrame:
         F.col("day").cast("string"), "field", "value", "total", "unique")
 
 
+def _uncounted(requests: DataFrame) -> DataFrame:
+    """Commands that the stats leave out, with the reason."""
+    bad = quarantined(stat_commands(requests, extra_cols=("source_file",), agent_fields=[]))
+    return bad.select("source_file", "timestamp", "client_ip", "error")
+
+
 def _apply_lines(df: DataFrame, batch_id: int, out_dir: str, hash_key: str | None
                  ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Decode a batch of lines and store its client partials and rejected lines.
@@ -104,13 +110,16 @@ def _apply_lines(df: DataFrame, batch_id: int, out_dir: str, hash_key: str | Non
     names = F.split("source_file", "\0")
     named = {"source_file": F.get(names, F.lit(0)), "input_file": F.get(names, F.lit(1))}
     decoded = decode_stats_lines(lines)
-    _overwrite(decoded.rejected.withColumns({**named, "batch": F.lit(batch_id)}),
-               f"{out_dir}/quarantine", "batch")
+    decoded.all_lines = decoded.all_lines.persist()
+    placed = {**named, "batch": F.lit(batch_id)}
+    _overwrite(decoded.rejected.withColumns(placed), f"{out_dir}/quarantine", "batch")
+    _overwrite(_uncounted(decoded.accepted).withColumns(placed), f"{out_dir}/uncounted", "batch")
     partials = client_stats_partials(decoded.accepted, hash_key).withColumns(named).persist()
     inputs = df.groupBy("source_file", "input_file").agg(F.max("modified").alias("modified"))
     store = StatsStore(df.sparkSession, out_dir)
     days = store.apply(partials, inputs, batch_id)
     partials.unpersist()
+    decoded.all_lines.unpersist()
     return store.partials.read(days), inputs, days
 
 
@@ -132,7 +141,8 @@ def object_stats_stream(spark: SparkSession, lines: DataFrame, out_dir: str, che
 
     Outputs under ``out_dir``: ``stats`` (by object; see :func:`stored_object_stats`),
     ``documents`` (bare JSON per stats key), ``partials`` and ``objects`` (what counts, by
-    day) and ``quarantine`` (rejected lines, by batch).
+    day), and by batch ``quarantine`` (rejected lines) and ``uncounted`` (commands with an
+    invalid address or short timestamp).
     """
     def batch(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
@@ -160,7 +170,7 @@ def stream_merged_daily_stats(spark: SparkSession, lines: DataFrame, out_dir: st
 
     Outputs under ``out_dir``: ``merged`` (by day, see :func:`merged_stats`; a batch
     rewrites the days that its objects have or had), ``documents``, ``partials``,
-    ``objects`` and ``quarantine``, as in :func:`object_stats_stream`.
+    ``objects``, ``quarantine`` and ``uncounted``, as in :func:`object_stats_stream`.
     """
     def batch(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
@@ -181,17 +191,13 @@ def live_daily_stats_stream(spark: SparkSession, requests: DataFrame, out_dir: s
     under ``out_dir``: ``clients`` and ``merged`` (both by day) and ``quarantine``
     (commands with an invalid address or short timestamp).
     """
-    from logtally.operators.stats import quarantined, stat_commands
-
     clients = DayTable(spark, f"{out_dir}/clients",
                        "field string, value string, client_hash string, total long")
     key = ["day", "field", "value"]
 
     def batch(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
-        bad = quarantined(stat_commands(df, extra_cols=("source_file",), agent_fields=[]))
-        _overwrite(bad.select("source_file", "timestamp", "client_ip", "error")
-                   .withColumn("batch", F.lit(batch_id)), f"{out_dir}/quarantine", "batch")
+        _overwrite(_uncounted(df).withColumn("batch", F.lit(batch_id)), f"{out_dir}/quarantine", "batch")
         added = client_stats_partials(df, hash_key).drop("source_file").persist()
         days = values_of(added, "day")
         if days:
