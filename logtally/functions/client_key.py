@@ -79,34 +79,3 @@ def client_key_stages(ip: str) -> list[dict[str, Column]]:
     stage5 = {"client_key": (F.when(kind == "absent", F.lit(ABSENT_CLIENT))
                              .when(kind == "v4", col).when(kind == "v6", v6_key))}
     return [stage1, stage2, stage3, stage4, stage5]
-
-
-def client_key(ip: Column) -> Column:
-    """The canonical client key of an address column as one expression; null when invalid.
-
-    Prefer :func:`client_key_stages` on large inputs.
-    """
-    low = F.lower(ip)
-    octets = F.split(F.regexp_extract(low, _V4_TAIL, 2), r"\.")
-    with_tail = F.concat(
-        F.regexp_extract(low, _V4_TAIL, 1),
-        _hex_pair(F.get(octets, 0), F.get(octets, 1)),
-        F.lit(":"),
-        _hex_pair(F.get(octets, 2), F.get(octets, 3)),
-    )
-    hexform = F.when(low.rlike(_V4_TAIL), with_tail).otherwise(low)
-    head = F.substring_index(hexform, "::", 1)
-    tail = F.substring_index(hexform, "::", -1)
-    n_head = F.when(head == "", 0).otherwise(F.size(F.split(head, ":")))
-    n_tail = F.when(tail == "", 0).otherwise(F.size(F.split(tail, ":")))
-    zeros = 8 - n_head - n_tail
-    zero_groups = F.substring(F.repeat(F.lit("0:"), F.greatest(zeros, F.lit(1))), 1,
-                              F.greatest(zeros, F.lit(1)) * 2 - 1)
-    expanded = F.concat_ws(":", F.nullif(head, F.lit("")), zero_groups, F.nullif(tail, F.lit("")))
-    eight = F.when(hexform.rlike(_FULL_V6), hexform).when(
-        hexform.rlike(_COMPRESSED_V6) & (zeros >= 1), expanded)
-    padded = F.regexp_replace(eight, r"(\A|:)", "$1000")
-    v6_key = F.regexp_replace(padded, r"[0-9a-f]*([0-9a-f]{4})(?=:|\z)", "$1")
-    return (F.when(ip.isNull(), F.lit(ABSENT_CLIENT))
-            .when(ip.rlike(IPV4_WHOLE), ip)
-            .when(ip.contains(":"), v6_key))

@@ -1,6 +1,4 @@
-from pyspark.sql import functions as F
-
-from logtally.functions.client_key import client_key
+from logtally.operators.enrich import with_client_key
 
 CASES = [
     (None, "0.0.0.0"),
@@ -40,13 +38,13 @@ CASES = [
 
 
 def test_client_keys(spark):
-    df = spark.createDataFrame([(ip,) for ip, _ in CASES], "ip string")
-    got = {r["ip"]: r["k"] for r in df.select("ip", client_key(F.col("ip")).alias("k")).collect()}
+    df = spark.createDataFrame([(ip,) for ip, _ in CASES], "client_ip string")
+    got = {r["client_ip"]: (r["client_key"], r["valid"]) for r in with_client_key(df).collect()}
     for ip, expected in CASES:
-        assert got[ip] == expected, ip
+        assert got[ip] == (expected, expected is not None), ip
 
 
 def test_mapped_address_differs_from_plain(spark):
-    df = spark.createDataFrame([("::ffff:10.0.0.1",), ("10.0.0.1",)], "ip string")
-    keys = [r[0] for r in df.select(client_key(F.col("ip"))).collect()]
+    df = spark.createDataFrame([("::ffff:10.0.0.1",), ("10.0.0.1",)], "client_ip string")
+    keys = [r["client_key"] for r in with_client_key(df).collect()]
     assert len(set(keys)) == 2
