@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,16 +36,20 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str) -> None:
     """
     end = np.array([END_ID], "<u4").tobytes()
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, start = TaskContext.get().partitionId(), 0
-        for batch in text_batches(batches):
-            ids = [np.frombuffer(x + end, "<i4")
-                   for x in encoder(tokenizer).encode(batch["text"].tolist())]
-            counts = np.array([len(x) for x in ids])
-            before = start + np.cumsum(counts) - counts
-            start += int(counts.sum())
-            yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy(), "shard": shard,
-                                "shard_start": before, "n_tokens": counts, "ids": ids})
+        frames = (b.to_pandas(types_mapper={pa.int64(): pd.Int64Dtype()}.get) for b in batches)
+        for batch in text_batches(frames):
+            ids = [x + end for x in encoder(tokenizer).encode(batch["text"].tolist())]
+            ends = np.cumsum([0, *(len(x) // 4 for x in ids)])
+            # The ids go to Spark as one buffer, without an object for each document.
+            flat = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(ids))])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(batch["doc_id"], pa.int64()), pa.array(np.full(len(ids), shard, np.int32)),
+                 pa.array(start + ends[:-1]), pa.array(np.diff(ends)),
+                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)],
+                ["doc_id", "shard", "shard_start", "n_tokens", "ids"])
+            start += int(ends[-1])
 
     options = {"parquet.block.size": ROW_GROUP_BYTES, "parquet.page.row.count.limit": PAGE_ROWS,
                "parquet.writer.version": "PARQUET_2_0", "parquet.enable.dictionary": "true",
@@ -52,9 +57,9 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str) -> None:
     options |= {f"parquet.enable.dictionary#{name}": "false"
                 for name in ("doc_id", "shard_start", "n_tokens")}
     order = ["doc_id", F.xxhash64("text")]
-    (docs.select("doc_id", F.col("text").cast("string")).repartitionByRange(*order)
+    (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).repartitionByRange(*order)
      .sortWithinPartitions(*order)
-     .mapInPandas(encode, "doc_id long, shard int, shard_start long, n_tokens long, ids array<int>")
+     .mapInArrow(encode, "doc_id long, shard int, shard_start long, n_tokens long, ids array<int>")
      .write.options(**options).parquet(path))
 
 
