@@ -37,7 +37,7 @@ ROUNDS = 2
 #: One position in so many is masked in each round, so that every one is predicted once.
 MASKED = ROUNDS
 BATCH = 512
-STEP = 1 << 15
+STEP = 1 << 12
 
 Network = dict[str, np.ndarray]
 
@@ -127,16 +127,13 @@ def numbered(words: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     return np.where(frequent[at] == words, at, shared)
 
 
-def _windows(numbers: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Neighbours of every word, ``VOCABULARY`` where the text ends."""
-    text = np.repeat(np.arange(len(first) - 1), np.diff(first))
-    place = np.arange(len(numbers))
-    around = []
-    for step in [*range(-SIDE, 0), *range(1, SIDE + 1)]:
-        at = np.clip(place + step, 0, max(len(numbers) - 1, 0))
-        there = (at == place + step) & (text[at] == text)
-        around.append(np.where(there, numbers[at], VOCABULARY))
-    return np.stack(around, 1)
+def _windows(numbers: np.ndarray, first: np.ndarray, chosen: np.ndarray | None = None) -> np.ndarray:
+    """Neighbours of every word, or the chosen ones; ``VOCABULARY`` where the text ends."""
+    place = np.arange(len(numbers)) + np.repeat(np.arange(1, len(first)) * SIDE, np.diff(first))
+    apart = np.full(len(numbers) + len(first) * SIDE, VOCABULARY, np.int16)
+    apart[place] = numbers
+    place = place if chosen is None else place[chosen]
+    return apart[place[:, None] + [*range(-SIDE, 0), *range(1, SIDE + 1)]]
 
 
 def new_network(shares: np.ndarray, seed: int = 5) -> Network:
@@ -155,7 +152,16 @@ def new_network(shares: np.ndarray, seed: int = 5) -> Network:
 
 def _log_shares(values: np.ndarray) -> np.ndarray:
     values = values - values.max(1, keepdims=True)
-    return values - np.log(np.exp(values).sum(1, keepdims=True))
+    values -= np.log(np.exp(values) @ np.ones((values.shape[1], 1), values.dtype))
+    return values
+
+
+def _summed(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows, and the sum of the values given for each."""
+    order = np.argsort(rows, kind="stable")
+    rows = rows[order]
+    starts = np.flatnonzero(np.diff(rows, prepend=-1))
+    return rows[starts], np.add.reduceat(values[order], starts, axis=0)
 
 
 def _predict(net: Network, around: np.ndarray, target: np.ndarray):
@@ -181,6 +187,7 @@ def train(net: Network, around: np.ndarray, target: np.ndarray, rate: float = 0.
     """One pass of adaptive gradient steps over the positions, on a copy of the network."""
     net = {name: values.copy() for name, values in net.items()}
     seen_slopes = {name: np.full(values.shape, 1e-4, np.float32) for name, values in net.items()}
+    every_digit = np.arange(BASE)[:, None]
     for at in range(0, len(target), BATCH):
         near, word = around[at:at + BATCH], target[at:at + BATCH]
         seen, inner, known, first, second = _predict(net, near, word)
@@ -190,17 +197,17 @@ def train(net: Network, around: np.ndarray, target: np.ndarray, rate: float = 0.
         to_second[row, word % BASE] += 1
         to_known = to_second @ net["second"].T
         to_inner = (to_first @ net["first"].T + to_known) * (1 - inner ** 2)
-        slopes = {name: np.zeros_like(net[name]) for name in ("digit", "words", "second_bias")}
-        np.add.at(slopes["digit"], digit, to_known)
-        np.add.at(slopes["second_bias"], digit, to_second)
-        np.add.at(slopes["words"], near.ravel(), (to_inner @ net["inner"].T).reshape(-1, WIDTH))
-        slopes |= {"first": inner.T @ to_first, "first_bias": to_first.sum(0),
-                   "second": known.T @ to_second, "inner": seen.T @ to_inner,
-                   "inner_bias": to_inner.sum(0)}
+        is_digit = (digit == every_digit).astype(np.float32)
+        near, to_words = _summed(near.ravel(), (to_inner @ net["inner"].T).reshape(-1, WIDTH))
+        slopes = {"digit": is_digit @ to_known, "second_bias": is_digit @ to_second,
+                  "first": inner.T @ to_first, "first_bias": to_first.sum(0),
+                  "second": known.T @ to_second, "inner": seen.T @ to_inner,
+                  "inner_bias": to_inner.sum(0), "words": to_words}
         for name, slope in slopes.items():
             slope /= len(word)
-            seen_slopes[name] += slope ** 2
-            net[name] += rate * slope / np.sqrt(seen_slopes[name])
+            at_rows = near if name == "words" else slice(None)  # only words seen have a slope
+            seen_slopes[name][at_rows] += slope ** 2
+            net[name][at_rows] += rate * slope / np.sqrt(seen_slopes[name][at_rows])
     return net
 
 
@@ -221,7 +228,7 @@ def _improved(docs: DataFrame, net: Network, frequent: np.ndarray, turn: int) ->
             numbers = numbered(words, frequent)
             chosen = masked(len(numbers), turn)
             if len(chosen):
-                better = train(net, _windows(numbers, first)[chosen],
+                better = train(net, _windows(numbers, first, chosen),
                                np.minimum(numbers, len(frequent))[chosen])
                 yield pd.DataFrame({"layer": list(better), "positions": len(chosen), "values": [
                     v.ravel().astype(float) * len(chosen) for v in better.values()]})
