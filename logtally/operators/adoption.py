@@ -83,9 +83,9 @@ def version_adoption(days: DataFrame, window: int = WINDOW_DAYS) -> DataFrame:
                     "commands", "clients", (F.col("clients") / F.col("all")).alias("share")))
 
 
-def _ordered(series: Column) -> Column:
-    """A series as a value that sorts like its two whole numbers, of any length."""
-    parts = F.transform(F.split(series, r"\."), lambda n: F.regexp_replace(n, r"\A0+(?=[0-9])", ""))
+def version_order(version: Column) -> Column:
+    """A dotted version as a value that sorts like its whole numbers, of any length."""
+    parts = F.transform(F.split(version, r"\."), lambda n: F.regexp_replace(n, r"\A0+(?=[0-9])", ""))
     return F.transform(parts, lambda n: F.struct(F.length(n).alias("digits"), n.alias("number")))
 
 
@@ -99,7 +99,7 @@ def series_cutoff(requests: DataFrame, field: str = "ruby") -> DataFrame:
     commands = stat_commands(requests, agent_fields=[field]).where("error IS NULL")
     used = (commands.select(F.substring("timestamp", 1, 7).alias("month"), "client_key", _series(field))
             .where(F.col(field).isNotNull())
-            .select("month", "client_key", _ordered(F.col(field)).alias("series")))
+            .select("month", "client_key", version_order(F.col(field)).alias("series")))
     # A client has one row per series here, so a window over them stays small.
     highest = F.max("series").over(Window.partitionBy("month", "client_key"))
     listed = (used.distinct().withColumn("own", F.col("series") == highest)
