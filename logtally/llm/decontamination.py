@@ -1,8 +1,9 @@
 """Benchmark passages in training documents, found by shared word windows.
 
-The windows of all benchmark items form one set.  Every document is scanned once:
-the hash of each of its word windows is looked up in the set, and windows that are
-found are confirmed by their words.  All of it runs as DataFrame expressions.
+The distinct windows of all benchmark items form sets of a bounded size, mostly one.
+Every document is scanned once for each set: the hash of each of its word windows is
+looked up, and windows that are found are confirmed by their words.  All of it runs as
+DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -10,12 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.llm.tables import free_name, read
+from logtally.llm.tables import free_name, read, stored
 
 WINDOW = 10
-#: Up to so many distinct benchmark windows are sent to every task as a set of hashes.
-#: Beyond it, Spark joins all document windows with the benchmark's.
-MOST_BROADCAST = 50_000
+#: About so many distinct benchmark windows are sent to every task at a time.
+SET_SIZE = 50_000
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -69,6 +69,25 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
                 F.split("gram", " "), lambda w: F.struct(F.length(w), w.alias("word"))))["word"]))
 
 
+def _hits(docs: DataFrame, known: DataFrame, every_document: bool) -> DataFrame:
+    """The places in documents of the known windows, which must be few enough to broadcast.
+
+    With ``every_document``, those without any have a row too.
+    """
+    wanted = known.select("length", "hash", "marker").collect()
+    found = [_windows("words", n, [r for r in wanted if r["length"] == n])
+             for n in sorted({r["length"] for r in wanted})]
+    hits = F.concat(*found) if found else F.array().cast(
+        "array<struct<start: int, length: int, gram: string>>")
+    explode = F.explode_outer if every_document else F.explode
+    seen = (docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
+                        normal_words(F.col("text")).alias("words"))
+            .select("doc_id", "text_hash", F.size("words").cast("long").alias("n_words"),
+                    explode(hits).alias("hit"))
+            .select("doc_id", "text_hash", "n_words", "hit.*"))
+    return seen.join(F.broadcast(known.drop("hash", "marker")), ["length", "gram"], "left").drop("gram")
+
+
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """Per document, the words inside benchmark windows and the items they come from.
 
@@ -79,21 +98,11 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     leaves all documents clean.  Other columns are ignored.
     """
     known = benchmark_windows(benchmark, window)
-    small = known.select("length", "hash", "marker").limit(MOST_BROADCAST + 1).collect()
-    if len(small) <= MOST_BROADCAST:
-        by_length = {n: [r for r in small if r["length"] == n] for n in {r["length"] for r in small}}
-        known = F.broadcast(known)
-    else:
-        by_length = dict.fromkeys(range(1, window + 1))
-    found = [_windows("words", n, by_length[n]) for n in sorted(by_length)]
-    hits = F.concat(*found) if found else F.array().cast(
-        "array<struct<start: int, length: int, gram: string>>")
-    seen = (docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
-                        normal_words(F.col("text")).alias("words"))
-            .select("doc_id", "text_hash", F.size("words").cast("long").alias("n_words"),
-                    F.explode_outer(hits).alias("hit"))
-            .select("doc_id", "text_hash", "n_words", "hit.*"))
-    met = seen.join(known.drop("hash", "marker"), ["length", "gram"], "left")
+    sets = max(1, -(-known.count() // SET_SIZE))
+    met = _hits(docs, known.where(F.pmod("hash", F.lit(sets)) == 0), True)
+    for at in range(1, sets):  # written one by one, so that one set is in memory at a time
+        met = met.unionByName(stored(_hits(
+            docs, known.where(F.pmod("hash", F.lit(sets)) == at), False), "benchmark-hits"))
     span = F.when(F.col("items").isNotNull(), F.struct(
         (F.col("start") - 1).alias("start"), "length"))
     grouped = met.groupBy("doc_id", "text_hash", "n_words").agg(
