@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logtally.operators import stats as st
 from logtally.plans import sql_fragments as sql
-from logtally.session import dataset_dir, read_table, run_dir
+from logtally.session import dataset_dir, process_hash_key, read_table, run_dir
 from logtally.streaming.stats_store import StatsStore
 
 
@@ -86,12 +86,14 @@ def _store_partials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the partials of all objects into the data set's store, and read them back.
 
     The store has one place for each data set; objects that it has already are replaced.
+    All objects returned were hashed in this run, so they share a key in any case.
     """
     store = StatsStore(spark, dataset_dir(spark, "client-partials", data_dir))
     requests = _requests(spark, data_dir)
     objects = requests.select("source_file", F.lit("").alias("input_file"),
                               F.lit(None).cast("timestamp").alias("modified")).distinct()
-    partials = st.client_stats_partials(requests).withColumn("input_file", F.lit("")).persist()
+    partials = (st.client_stats_partials(requests, process_hash_key(spark))
+                .withColumn("input_file", F.lit("")).persist())
     store.apply(partials, objects, store.objects.next_batch())
     partials.unpersist()
     return store.partials.read().join(objects, "source_file", "left_semi")

@@ -24,3 +24,9 @@ def spark():
 @pytest.fixture(scope="session")
 def scratch(spark):
     return spark.sparkContext.getConf().get("spark.checkpoint.dir")
+
+
+@pytest.fixture
+def on_cluster(spark, monkeypatch):
+    """The session as jobs see it on a cluster without a setting for client hashes."""
+    monkeypatch.setattr(spark.sparkContext, "master", "spark://cluster.example:7077")

@@ -6,7 +6,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from request_rows import data_dir
+from request_rows import data_dir, make_requests
 
 from logtally.plans import stats_jobs
 from logtally.session import dataset_dir, read_table
@@ -136,3 +136,18 @@ def test_partials_are_replaced_when_processed_again(spark):
     again = stats_jobs.client_stats_partials(spark, folder)
     assert (again.count(), again.agg(F.sum("total")).first()[0]) == (rows, total)
     assert os.path.isdir(dataset_dir(spark, "client-partials", folder).removeprefix("file:"))
+
+
+def _two_objects(spark, folder):
+    """Requests made up for the test: one client in two objects, and another one."""
+    make_requests(spark, [
+        {"source_file": "a"}, {"source_file": "a", "client_ip": "192.0.2.2"}, {"source_file": "b"},
+    ]).write.parquet(f"{folder}/requests.parquet")
+
+
+def test_partials_on_a_cluster(spark, scratch, on_cluster):
+    folder = _folder(scratch, "tables")
+    _two_objects(spark, folder)
+    rows = stats_jobs.client_stats_partials(spark, folder).where("field = 'tls_cipher'").collect()
+    assert sorted((r["source_file"], r["total"]) for r in rows) == [("a", 1), ("a", 1), ("b", 1)]
+    assert len({r["client_hash"] for r in rows}) == 2
