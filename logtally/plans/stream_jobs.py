@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.operators.downloads import download_facts
-from logtally.session import read_table, run_dir
+from logtally.session import process_hash_key, read_table, run_dir
 from logtally.sources.catalog import gem_name_catalog
 from logtally.sources.line_store import read_line_store, write_line_store
 from logtally.sources.lines import decode_download_lines
@@ -36,7 +36,7 @@ def live_daily_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = run_dir(spark, "live-stats"), run_dir(spark, "live-stats-checkpoint")
     stream = sj.read_stream(spark, f"{data_dir}/requests.parquet",
                             read_table(spark, data_dir, "requests").schema)
-    _run(sj.live_daily_stats_stream(spark, stream, out, ckpt))
+    _run(sj.live_daily_stats_stream(spark, stream, out, ckpt, process_hash_key(spark)))
     return sj.merged_stats(spark, out)
 
 

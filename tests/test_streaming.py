@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from request_rows import data_dir
+from request_rows import data_dir, make_requests
 from logtally.operators import stats as st
 from logtally.plans import stream_jobs
 from logtally.session import read_table
@@ -175,3 +175,20 @@ def test_object_in_several_batches_and_replaced_object(spark, scratch):
     for i in range(3):
         left = deliver(other, f"part{i}")
     assert left == []
+
+
+def _two_objects(spark, folder):
+    """Requests made up for the test, typed and as raw lines: one client in two objects, and another."""
+    requests = make_requests(spark, [
+        {"source_file": "a"}, {"source_file": "a", "client_ip": "192.0.2.2"}, {"source_file": "b"}])
+    requests.write.parquet(f"{folder}/requests.parquet")
+    fields = F.struct(*[c for c in requests.columns if c != "source_file"])
+    line = F.encode(F.to_json(fields, {"ignoreNullFields": "false"}), "UTF-8").alias("line")
+    requests.select("source_file", line).write.parquet(f"{folder}/log_lines.parquet")
+
+
+def test_live_stats_on_a_cluster(spark, scratch, on_cluster):
+    folder = _folder(scratch, "tables")
+    _two_objects(spark, folder)
+    stats = stream_jobs.live_daily_stats_stream(spark, folder).where("field = 'tls_cipher'")
+    assert [(r["total"], r["unique"]) for r in stats.collect()] == [(3, 2)]
