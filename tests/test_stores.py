@@ -151,3 +151,10 @@ def test_partials_on_a_cluster(spark, scratch, on_cluster):
     rows = stats_jobs.client_stats_partials(spark, folder).where("field = 'tls_cipher'").collect()
     assert sorted((r["source_file"], r["total"]) for r in rows) == [("a", 1), ("a", 1), ("b", 1)]
     assert len({r["client_hash"] for r in rows}) == 2
+
+
+def test_merged_stats_on_a_cluster(spark, scratch, on_cluster):
+    folder = _folder(scratch, "tables")
+    _two_objects(spark, folder)
+    merged = stats_jobs.merged_daily_stats(spark, folder).where("field = 'tls_cipher'")
+    assert [(r["total"], r["unique"]) for r in merged.collect()] == [(3, 2)]
