@@ -52,7 +52,7 @@ def object_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arriving object's own daily stats, stored under its stats key."""
     out, ckpt = run_dir(spark, "object-stats"), run_dir(spark, "object-stats-checkpoint")
     stream = sj.read_stream(spark, f"{data_dir}/log_lines.parquet", sj.LINES_SCHEMA)
-    _run(sj.object_stats_stream(spark, stream, out, ckpt))
+    _run(sj.object_stats_stream(spark, stream, out, ckpt, process_hash_key(spark)))
     return sj.stored_object_stats(spark, out)
 
 

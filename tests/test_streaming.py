@@ -192,3 +192,11 @@ def test_live_stats_on_a_cluster(spark, scratch, on_cluster):
     _two_objects(spark, folder)
     stats = stream_jobs.live_daily_stats_stream(spark, folder).where("field = 'tls_cipher'")
     assert [(r["total"], r["unique"]) for r in stats.collect()] == [(3, 2)]
+
+
+def test_object_stats_on_a_cluster(spark, scratch, on_cluster):
+    folder = _folder(scratch, "tables")
+    _two_objects(spark, folder)
+    stats = stream_jobs.object_stats_stream(spark, folder).where("field = 'tls_cipher'")
+    assert sorted((r["source_file"], r["total"], r["unique"]) for r in stats.collect()) == [
+        ("a", 2, 2), ("b", 1, 1)]
