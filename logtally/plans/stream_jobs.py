@@ -44,7 +44,7 @@ def stream_merged_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact merged daily stats over raw log objects as they arrive."""
     out, ckpt = run_dir(spark, "merged-stream"), run_dir(spark, "merged-stream-checkpoint")
     stream = sj.read_stream(spark, f"{data_dir}/log_lines.parquet", sj.LINES_SCHEMA)
-    _run(sj.stream_merged_daily_stats(spark, stream, out, ckpt))
+    _run(sj.stream_merged_daily_stats(spark, stream, out, ckpt, process_hash_key(spark)))
     return sj.merged_stats(spark, out)
 
 

@@ -200,3 +200,10 @@ def test_object_stats_on_a_cluster(spark, scratch, on_cluster):
     stats = stream_jobs.object_stats_stream(spark, folder).where("field = 'tls_cipher'")
     assert sorted((r["source_file"], r["total"], r["unique"]) for r in stats.collect()) == [
         ("a", 2, 2), ("b", 1, 1)]
+
+
+def test_merged_stream_on_a_cluster(spark, scratch, on_cluster):
+    folder = _folder(scratch, "tables")
+    _two_objects(spark, folder)
+    stats = stream_jobs.stream_merged_daily_stats(spark, folder).where("field = 'tls_cipher'")
+    assert [(r["total"], r["unique"]) for r in stats.collect()] == [(3, 2)]
