@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logtally.functions.objectkeys import stats_key
+from logtally.functions.objectkeys import object_day, stats_key
 from logtally.operators.downloads import (MAX_BROADCAST_ROWS, catalog_fits_broadcast,
                                          coordinate_errors, fact_coordinates, facts_of,
                                          gem_coordinates)
@@ -241,6 +241,25 @@ def _announced(notifications: DataFrame, batch_id: int, out_dir: str, allow_back
     return with_output_keys(routed).withColumnRenamed("key", "source_file")
 
 
+def _written_objects(keys: DataFrame, found: DataFrame, written: DayTable, batch_id: int
+                     ) -> DataFrame:
+    """Those of a batch's objects that need an output: with lines, or with an earlier output.
+
+    Many announced objects have no lines in the archive, and each output is a folder of its
+    own.  ``found`` names the objects with lines; ``written`` keeps, by month of the object,
+    what was ever written, so that an object that lost its lines is still replaced.
+    """
+    day = object_day(F.col("source_file"))
+    month = F.when(day.rlike(r"\A\d{4}-\d{2}-\d{2}\z"), F.substring(day, 1, 7)).otherwise("undated")
+    placed = keys.withColumn("day", month)
+    months = values_of(placed, "day")
+    if not months:
+        return keys
+    added = placed.join(found, "source_file", "left_semi")
+    written.replace(written.read(months, before=batch_id).unionByName(added).distinct(), months, batch_id)
+    return keys.join(written.read(months), keys.columns, "left_semi")
+
+
 def object_downloads_stream(spark: SparkSession, notifications: DataFrame, lines: DataFrame,
                             catalog: DataFrame, out_dir: str, checkpoint: str,
                             allow_backfill: bool = True,
@@ -250,13 +269,16 @@ def object_downloads_stream(spark: SparkSession, notifications: DataFrame, lines
 
     ``lines`` is the archive's ``(source_file, line)`` table; from a line store (see
     :mod:`logtally.sources.line_store`) each batch reads only the objects that it was
-    notified about.  Outputs under ``out_dir``: ``facts`` (one partition per object,
-    replaced on redelivery; an object without downloads is one row of nulls), and by batch
+    notified about.  Outputs under ``out_dir``: ``facts`` (one partition per object that has
+    or had lines, replaced on redelivery; an object without downloads is one row of nulls),
+    ``objects`` (the objects in ``facts``, by month), and by batch
     ``quarantine`` (undecodable lines), ``failed`` (downloads whose coordinates are errors)
     and ``routing_errors`` (records in the ``error`` lane).
     """
     # The catalog is one dimension for the whole stream: size it once.
     broadcast = catalog_fits_broadcast(catalog, max_broadcast_rows)
+    written = DayTable(spark, f"{out_dir}/objects",
+                       "source_file string, lane string, download_key string")
 
     def batch(df: DataFrame, batch_id: int) -> None:
         number = F.lit(batch_id)
@@ -272,7 +294,9 @@ def object_downloads_stream(spark: SparkSession, notifications: DataFrame, lines
             "source_file", "timestamp", "full_name", "status", "gem", "version", "platform", "reason")
             .withColumn("batch", number), f"{out_dir}/failed", "batch")
         facts = facts_of(gem_coordinates(downloads), ("source_file",))
-        write_download_facts(keys.join(facts, "source_file", "left"), f"{out_dir}/facts")
+        found = decoded.all_lines.select("source_file").distinct()
+        objects = _written_objects(keys, found, written, batch_id)
+        write_download_facts(objects.join(facts, "source_file", "left"), f"{out_dir}/facts")
         decoded.all_lines.unpersist()
         keys.unpersist()
 

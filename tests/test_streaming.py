@@ -177,14 +177,18 @@ def test_object_in_several_batches_and_replaced_object(spark, scratch):
     assert left == []
 
 
+def _raw_lines(requests):
+    fields = F.struct(*[c for c in requests.columns if c != "source_file"])
+    line = F.encode(F.to_json(fields, {"ignoreNullFields": "false"}), "UTF-8").alias("line")
+    return requests.select("source_file", line)
+
+
 def _two_objects(spark, folder):
     """Requests made up for the test, typed and as raw lines: one client in two objects, and another."""
     requests = make_requests(spark, [
         {"source_file": "a"}, {"source_file": "a", "client_ip": "192.0.2.2"}, {"source_file": "b"}])
     requests.write.parquet(f"{folder}/requests.parquet")
-    fields = F.struct(*[c for c in requests.columns if c != "source_file"])
-    line = F.encode(F.to_json(fields, {"ignoreNullFields": "false"}), "UTF-8").alias("line")
-    requests.select("source_file", line).write.parquet(f"{folder}/log_lines.parquet")
+    _raw_lines(requests).write.parquet(f"{folder}/log_lines.parquet")
 
 
 def test_live_stats_on_a_cluster(spark, scratch, on_cluster):
@@ -207,3 +211,29 @@ def test_merged_stream_on_a_cluster(spark, scratch, on_cluster):
     _two_objects(spark, folder)
     stats = stream_jobs.stream_merged_daily_stats(spark, folder).where("field = 'tls_cipher'")
     assert [(r["total"], r["unique"]) for r in stats.collect()] == [(3, 2)]
+
+
+def test_only_objects_with_lines_get_download_outputs(spark, scratch):
+    src, out, ckpt = (_folder(scratch, n) for n in ("told", "told-out", "told-ckpt"))
+    names = ["2025-04-01T04-a", "2025-04-01T05-b", "odd"]
+    # Notifications and requests are made up for the test.
+    notes = ['{"Records":[{"eventName":"ObjectCreated:Put","s3":{"bucket":{"name":"b"},'
+             f'"object":{{"key":"fastly_json/{name}.log.gz"}}}}}}]}}' for name in names]
+    catalog = spark.createDataFrame([], "full_name string, name_length int, version_length int")
+
+    def deliver(*with_lines):
+        """Downloads of each object that has an output, after all objects were announced."""
+        rows = [{"source_file": f"fastly_json/{name}.log.gz", "request_path": "/gems/some-1.0.gem"}
+                for name in with_lines]
+        spark.createDataFrame([("m", None, n) for n in notes], sj.NOTIFICATIONS_SCHEMA) \
+            .coalesce(1).write.mode("append").parquet(src)
+        q = sj.object_downloads_stream(spark, sj.read_stream(spark, src, sj.NOTIFICATIONS_SCHEMA),
+                                       _raw_lines(make_requests(spark, rows)), catalog, out, ckpt)
+        q.awaitTermination()
+        facts = spark.read.schema("gem string, object string").json(f"{out}/facts")
+        return {r["object"].split("/")[-1].removesuffix(".json.gz"): r["n"] for r in
+                facts.groupBy("object").agg(F.count("gem").alias("n")).collect()}
+
+    assert deliver(names[0]) == {names[0]: 1}
+    assert deliver("odd", "odd") == {names[0]: 0, "odd": 2}
+    assert deliver(names[0]) == {names[0]: 1, "odd": 0}
