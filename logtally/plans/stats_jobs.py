@@ -82,13 +82,13 @@ def stats_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.stats_report(st.daily_stats(_requests(spark, data_dir)))
 
 
-def _store_partials(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put the partials of all objects into the data set's store, and read them back.
+def _store_partials(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """Put the partials of all objects into the store at ``path``, and read them back.
 
-    The store has one place for each data set; objects that it has already are replaced.
-    All objects returned were hashed in this run, so they share a key in any case.
+    Objects that the store has already are replaced.  All objects returned were hashed in
+    this run, so they share a key in any case.
     """
-    store = StatsStore(spark, dataset_dir(spark, "client-partials", data_dir))
+    store = StatsStore(spark, path)
     requests = _requests(spark, data_dir)
     objects = requests.select("source_file", F.lit("").alias("input_file"),
                               F.lit(None).cast("timestamp").alias("modified")).distinct()
@@ -100,15 +100,24 @@ def _store_partials(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def client_stats_partials(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-object client partials, stored by day (replaced on reprocessing) and read back."""
-    return _store_partials(spark, data_dir).select("source_file", "day", "field", "value",
-                                                   "client_hash", "total")
+    """Per-object client partials, stored by day (replaced on reprocessing) and read back.
+
+    The store has one place for each data set, so let one run end before the next begins.
+    """
+    path = dataset_dir(spark, "client-partials", data_dir)
+    return _store_partials(spark, data_dir, path).select("source_file", "day", "field", "value",
+                                                         "client_hash", "total")
 
 
 def merged_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact daily stats merged from stored per-object partials; the merge is written too."""
+    """Exact daily stats merged from stored per-object partials; the merge is written too.
+
+    Each run stores its partials in a place of its own, where no other run replaces them
+    before they are merged.
+    """
     merged_path = run_dir(spark, "merged-daily-stats")
-    st.merge_stats(_store_partials(spark, data_dir)).write.parquet(merged_path)
+    partials = _store_partials(spark, data_dir, run_dir(spark, "merged-partials"))
+    st.merge_stats(partials).write.parquet(merged_path)
     return spark.read.parquet(merged_path)
 
 

@@ -158,3 +158,19 @@ def test_merged_stats_on_a_cluster(spark, scratch, on_cluster):
     _two_objects(spark, folder)
     merged = stats_jobs.merged_daily_stats(spark, folder).where("field = 'tls_cipher'")
     assert [(r["total"], r["unique"]) for r in merged.collect()] == [(3, 2)]
+
+
+def test_merge_beside_other_runs(spark, scratch, monkeypatch):
+    """Runs that store the same objects again meanwhile take no partials from a merge."""
+    folder = _folder(scratch, "tables")
+    _two_objects(spark, folder)
+    merge = stats_jobs.st.merge_stats
+
+    def merge_late(partials):
+        for _ in range(2):
+            stats_jobs.client_stats_partials(spark, folder)
+        return merge(partials)
+
+    monkeypatch.setattr(stats_jobs.st, "merge_stats", merge_late)
+    merged = stats_jobs.merged_daily_stats(spark, folder).where("field = 'tls_cipher'")
+    assert [(r["total"], r["unique"]) for r in merged.collect()] == [(3, 2)]
